@@ -108,7 +108,7 @@ def _tier_list(catalogue: DataFrame) -> Column:
 def plan_versions(price_plans: DataFrame) -> DataFrame:
     """Catalogue versions with their tiers as an array: the compact form rating joins to."""
     cat = plan_catalogue(price_plans)
-    return cat.select("meter", "effective_from", "plan_id", "model", "min_commit_cents",
+    return cat.select("meter", "effective_from", "plan_id", "model", "min_commit_cents", "created_at",
                       _tier_list(cat).alias("tier_list"))
 
 
@@ -130,14 +130,23 @@ def month_start(month: Column) -> Column:
 def versions_as_of(months: DataFrame, versions: DataFrame) -> DataFrame:
     """For each (meter, month) of ``months``, the version with the latest effective_from on or
     before the month's first day. An equi-join on meter: each month meets only its meter's
-    versions, and both sides are small (meters x months, and plan versions)."""
-    m = months.select("meter", "month").distinct().withColumn("_start", month_start(F.col("month")))
-    cand = m.join(versions, "meter").filter(F.col("effective_from") <= F.col("_start"))
-    latest = Window.partitionBy("meter", "month").orderBy(F.col("effective_from").desc())
+    versions, and both sides are small (meters x months, and plan versions). When both sides
+    carry a ``period`` column (the close that knew those versions), it is a join key too."""
+    keys = ["meter", "period"] if "period" in months.columns and "period" in versions.columns else ["meter"]
+    m = months.select(*keys, "month").distinct().withColumn("_start", month_start(F.col("month")))
+    cand = m.join(versions, keys).filter(F.col("effective_from") <= F.col("_start"))
+    latest = Window.partitionBy(*keys, "month").orderBy(F.col("effective_from").desc())
     return (cand.withColumn("_rank", F.row_number().over(latest)).filter("_rank = 1")
             .drop("_rank", "_start"))
 
 
+def versions_known_at(versions: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Versions as each close knew them: per calendar ``period``, the versions created at or
+    before its cutoff. Versions x periods, both small; the calendar side is broadcast."""
+    cal = F.broadcast(calendar.select("period", "cutoff"))
+    return versions.join(cal, F.col("created_at") <= F.col("cutoff")).drop("cutoff")
+
+
 def version_months(versions: DataFrame, last_month: str) -> DataFrame:
     """Every (meter, month) from a version's first applicable month up to ``last_month`` with
     the version that applies. A version applies from the first month starting on or after its
@@ -176,8 +185,9 @@ def attach_plans(cells: DataFrame, versions: DataFrame, how: str = "left") -> Da
     """Attach to each (meter, month) cell its applicable version; unpriced cells get nulls
     (``how='left'``) or are dropped (``how='inner'``). The (meter, month) plan table is small,
     so adaptive execution broadcasts it; beyond the broadcast threshold it stays a shuffle join."""
-    applicable = versions_as_of(cells.select("meter", "month"), versions)
-    return cells.join(applicable, ["meter", "month"], how)
+    keys = ["meter", "period", "month"] if "period" in versions.columns else ["meter", "month"]
+    applicable = versions_as_of(cells.select(*keys), versions).drop("created_at")
+    return cells.join(applicable, keys, how)
 
 
 def unpriced_usage(events: DataFrame, price_plans: DataFrame) -> DataFrame:

@@ -140,3 +140,386 @@ def invoice_documents(spark: SparkSession, folder: str) -> DataFrame:
 def close_summary(spark: SparkSession, folder: str) -> DataFrame:
     close = Close(_t(spark, folder))
     return billing.close_summary(close.calendar, close.invoices, close.lines)
+
+
+# ---- close job, re-rating and replay -----------------------------------------------------
+
+from ledgerloom.plans import ledger as ledger_job  # noqa: E402
+from ledgerloom.plans import rerate as rerate_job  # noqa: E402
+from ledgerloom.session import join_path, run_folder  # noqa: E402
+
+
+def _closed_ledger(spark: SparkSession, folder: str, t: Tables | None = None) -> ledger_job.Ledger:
+    """Close every period into a new ledger folder, then close again to prove nothing changes."""
+    t = t or _t(spark, folder)
+    ledger = ledger_job.Ledger(spark, join_path(run_folder(spark, "ledger"), "ledger"))
+    ledger_job.close_periods(spark, t.usage_events, t.price_plans, t.billing_periods, ledger)
+    again = ledger_job.close_periods(spark, t.usage_events, t.price_plans, t.billing_periods, ledger)
+    if again["closed"]:
+        raise RuntimeError(f"a second close wrote periods again: {again['closed']}")
+    return ledger
+
+
+def close_periods(spark: SparkSession, folder: str) -> DataFrame:
+    return _closed_ledger(spark, folder).invoices()
+
+
+def _rerate(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    rerate_job.require_closed(t.billing_periods, None)
+    _, stored = rerate_job.close_as_billed(t.usage_events, t.price_plans, t.billing_periods)
+    _, recomputed = rerate_job.close_now(t.usage_events, t.price_plans, t.billing_periods)
+    return rerate_job.rerate(stored, recomputed)
+
+
+def rerate_periods(spark: SparkSession, folder: str) -> DataFrame:
+    return _rerate(spark, folder)
+
+
+def rerate_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return rerate_job.rerate_summary(_rerate(spark, folder))
+
+
+def diff_invoice_lines(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    stored, _ = rerate_job.close_as_billed(t.usage_events, t.price_plans, t.billing_periods)
+    recomputed, _ = rerate_job.close_now(t.usage_events, t.price_plans, t.billing_periods)
+    return rerate_job.diff_invoice_lines(stored, recomputed)
+
+
+def ledger_digest(spark: SparkSession, folder: str) -> DataFrame:
+    count, digest = rerate_job.ledger_digest(Close(_t(spark, folder)).invoices)
+    return spark.createDataFrame([(count, digest)], "invoices bigint, digest string")
+
+
+def replay_check(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    ledger = _closed_ledger(spark, folder, t)
+    scratch = run_folder(spark, "replay")
+    return rerate_job.replay(spark, t.usage_events, t.price_plans, t.billing_periods, ledger.invoices(), scratch)
+
+
+# ---- ingest ------------------------------------------------------------------------------
+
+from ledgerloom.operators import ingest  # noqa: E402
+from ledgerloom.plans import ingest as ingest_job  # noqa: E402
+from ledgerloom.sources import requests as request_source  # noqa: E402
+
+
+def read_request_events(spark: SparkSession, folder: str) -> DataFrame:
+    return request_source.read_request_events(_t(spark, folder).ingest_requests)
+
+
+def validate_request_events(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest.validate_request_events(_t(spark, folder).ingest_requests)
+
+
+def request_rejections(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest.request_rejections(_t(spark, folder).ingest_requests)
+
+
+def dedupe_request_events(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest.dedupe_request_events(_t(spark, folder).ingest_requests)
+
+
+def ingest_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """Append new events to a fresh log folder, then run again to prove nothing more is added."""
+    t = _t(spark, folder)
+    target = join_path(run_folder(spark, "ingest"), "appended_events")
+    ingest_job.ingest_batches(spark, t.ingest_requests, t.usage_events, target)
+    if ingest_job.ingest_batches(spark, t.ingest_requests, t.usage_events, target):
+        raise RuntimeError("a second ingest over the same requests stored events again")
+    return ingest_job.appended(spark, target)
+
+
+def ingest_report(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return ingest.ingest_report(t.ingest_requests, t.usage_events)
+
+
+def lookup_resent_events(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return ingest.lookup_resent_events(t.ingest_requests, t.usage_events)
+
+
+def resend_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return ingest.resend_conflicts(t.ingest_requests, t.usage_events)
+
+
+def duplicate_usage_suspects(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest.duplicate_usage_suspects(_t(spark, folder).usage_events)
+
+
+# ---- rollups -----------------------------------------------------------------------------
+
+import datetime as _dt  # noqa: E402
+
+from ledgerloom.operators import rollup  # noqa: E402
+from ledgerloom.plans import rollup as rollup_job  # noqa: E402
+
+_UTC = _dt.timezone.utc
+#: Arrival watermark of the last rollup pass, and the time of the next one.
+ROLLUP_WATERMARK = _dt.datetime(2026, 7, 1, tzinfo=_UTC)
+ROLLUP_NOW = _dt.datetime(2026, 7, 20, 12, tzinfo=_UTC)
+#: Occurrence range a backfill recomputes, half-open.
+BACKFILL_RANGE = (_dt.datetime(2026, 3, 1, tzinfo=_UTC), _dt.datetime(2026, 4, 1, tzinfo=_UTC))
+#: Month and bucket of the usage series report.
+SERIES_PERIOD, SERIES_GRANULARITY = "2026-03", "day"
+
+
+def hourly_usage(spark: SparkSession, folder: str) -> DataFrame:
+    return rollup.hourly_usage(_t(spark, folder).usage_events)
+
+
+def dirty_cells(spark: SparkSession, folder: str) -> DataFrame:
+    return rollup.dirty_cells(_t(spark, folder).usage_events, ROLLUP_WATERMARK)
+
+
+def backfill_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    return rollup.backfill_hourly(_t(spark, folder).usage_events, *BACKFILL_RANGE)
+
+
+def daily_usage(spark: SparkSession, folder: str) -> DataFrame:
+    return rollup.daily_usage(rollup.hourly_usage(_t(spark, folder).usage_events))
+
+
+def rollup_audit(spark: SparkSession, folder: str) -> DataFrame:
+    events = _t(spark, folder).usage_events
+    return rollup.rollup_audit(events, rollup.hourly_usage(events))
+
+
+def usage_series(spark: SparkSession, folder: str) -> DataFrame:
+    return rollup.usage_series(rollup.hourly_usage(_t(spark, folder).usage_events), SERIES_PERIOD, SERIES_GRANULARITY)
+
+
+def usage_growth_by_customer(spark: SparkSession, folder: str) -> DataFrame:
+    return rollup.usage_growth(_t(spark, folder).usage_events)
+
+
+def arrival_lag_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return rollup.arrival_lag_quantiles(_t(spark, folder).usage_events)
+
+
+def refresh_hourly_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Seed the table as of the watermark, run one pass at ``ROLLUP_NOW``, then a second pass
+    at the same time, which must change no row."""
+    events = _t(spark, folder).usage_events
+    table = rollup_job.RollupTable(spark, run_folder(spark, "rollup"))
+    rollup_job.seed(spark, events, table, ROLLUP_WATERMARK)
+    rollup_job.refresh(spark, events, table, ROLLUP_NOW)
+    again = rollup_job.refresh(spark, events, table, ROLLUP_NOW)
+    if again["rows_changed"]:
+        raise RuntimeError(f"a rerun changed {again['rows_changed']} rollup rows")
+    return table.latest()[1]
+
+
+# ---- streaming ---------------------------------------------------------------------------
+
+from ledgerloom.streaming import hourly as hourly_stream  # noqa: E402
+from ledgerloom.streaming import ingest as ingest_stream  # noqa: E402
+
+
+def stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Drain the request stream, restart it from its checkpoint, and return what was appended."""
+    t = _t(spark, folder)
+    run = run_folder(spark, "stream-ingest")
+    target, checkpoint = join_path(run, "appended_events"), join_path(run, "checkpoint")
+    for _ in range(2):
+        query = ingest_stream.stream_ingest(spark, folder, "ingest_requests.parquet", t.usage_events, target, checkpoint)
+        query.awaitTermination()
+    return ingest_job.appended(spark, target)
+
+
+def stream_hourly_usage(spark: SparkSession, folder: str) -> DataFrame:
+    """Drain the event-log stream into the hourly table, restart from the checkpoint, return it."""
+    t = _t(spark, folder)
+    run = run_folder(spark, "stream-hourly")
+    root, checkpoint = join_path(run, "table"), join_path(run, "checkpoint")
+    for _ in range(2):
+        query = hourly_stream.stream_hourly_usage(spark, folder, "usage_events.parquet", t.usage_events, root, checkpoint)
+        query.awaitTermination()
+    return hourly_stream.current_table(spark, root)
+
+
+# ---- CRM ---------------------------------------------------------------------------------
+
+from ledgerloom.operators import crm, reports  # noqa: E402
+from ledgerloom.plans import sync as sync_job  # noqa: E402
+
+#: Time of the CRM sync run.
+SYNC_NOW = _dt.datetime(2026, 8, 3, tzinfo=_UTC)
+
+
+def _expected(t: Tables) -> tuple[Close, DataFrame]:
+    close = Close(t)
+    return close, crm.expected_records(close.invoices, close.lines)
+
+
+def crm_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    return crm.crm_accounts(Close(_t(spark, folder)).invoices).select("entity", "external_id", "name")
+
+
+def crm_usage_summaries(spark: SparkSession, folder: str) -> DataFrame:
+    return crm.crm_usage_summaries(Close(_t(spark, folder)).lines).select(
+        "entity", "external_id", "account_customer_id", "meter", "period", "quantity")
+
+
+def crm_invoices(spark: SparkSession, folder: str) -> DataFrame:
+    return crm.crm_invoices(Close(_t(spark, folder)).invoices).select(
+        "entity", "external_id", "account_customer_id", "period", "total", "status")
+
+
+def sync_delta(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    _, records = _expected(t)
+    return crm.sync_delta(records, t.sync_log).select("entity", "external_id", "payload", "payload_hash")
+
+
+def export_bulk_csv(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    _, records = _expected(t)
+    delta_path = join_path(run_folder(spark, "export"), "delta")
+    crm.sync_delta(records, t.sync_log).write.parquet(delta_path)
+    return sync_job.export_bulk_csv(spark.read.parquet(delta_path), join_path(delta_path, "..", "bulk"))
+
+
+def upsert_by_external_id(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    _, records = _expected(t)
+    outcomes, merged = crm.upsert_by_external_id(t.crm_records, records, SYNC_NOW)
+    merged.write.parquet(join_path(run_folder(spark, "upsert"), "crm_records"))
+    return outcomes.select("entity", "external_id", "outcome")
+
+
+def _sync(spark: SparkSession, t: Tables) -> sync_job.SyncResult:
+    close, _ = _expected(t)
+    return sync_job.crm_sync(spark, close.invoices, close.lines, t.sync_log, t.crm_records, SYNC_NOW,
+                             run_folder(spark, "crm-sync"))
+
+
+def crm_sync(spark: SparkSession, folder: str) -> DataFrame:
+    return _sync(spark, _t(spark, folder)).sent
+
+
+def update_sync_log(spark: SparkSession, folder: str) -> DataFrame:
+    result = _sync(spark, _t(spark, folder))
+    return spark.read.parquet(result.sync_log_path)
+
+
+def sync_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return _sync(spark, _t(spark, folder)).summary
+
+
+def _reconciled(t: Tables) -> DataFrame:
+    _, records = _expected(t)
+    return crm.reconcile(records, t.crm_records)
+
+
+def reconcile_crm(spark: SparkSession, folder: str) -> DataFrame:
+    return _reconciled(_t(spark, folder)).select("entity", "external_id", "state", "mismatched_fields")
+
+
+def drift_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """One reconciliation run over all closed periods, appended to a run history."""
+    drift = crm.drift_summary(_reconciled(_t(spark, folder)))
+    history = join_path(run_folder(spark, "reconciliation"), "reconciliation_runs")
+    sync_job.append_reconciliation_run(spark, drift, None, SYNC_NOW, history)
+    return spark.read.parquet(history).select(*drift.columns)
+
+
+def repair_sync_log(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return crm.repair_sync_log(t.sync_log, _reconciled(t))
+
+
+# ---- reports -----------------------------------------------------------------------------
+
+
+def customer_overview(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return reports.customer_overview(t.usage_events, Close(t).invoices)
+
+
+def revenue_by_meter_month(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.revenue_by_meter_month(Close(_t(spark, folder)).lines)
+
+
+def top_customers_by_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.top_customers_by_revenue(Close(_t(spark, folder)).invoices)
+
+
+def late_revenue_share(spark: SparkSession, folder: str) -> DataFrame:
+    close = Close(_t(spark, folder))
+    return reports.late_revenue_share(close.calendar, close.billed, close.lines, close.invoices)
+
+
+def list_invoices(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return reports.list_invoices(Close(t).invoices, t.sync_log)
+
+
+def invoice_statements(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.invoice_statements(Close(_t(spark, folder)).lines)
+
+
+def usage_estimate(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    events = t.usage_events
+    hourly = (rollup.with_hour(events).groupBy(*rollup.CELL)
+              .agg(F.sum("quantity").alias("quantity"), F.max("received_at").alias("updated_at")))
+    month = hourly.filter(F.date_format("hour", "yyyy-MM") == OPEN_MONTH).groupBy("customer_id", "meter").agg(
+        F.sum("quantity").cast("decimal(30,6)").alias("quantity")).withColumn("month", F.lit(OPEN_MONTH))
+    priced = pricing.attach_plans(month, pricing.plan_versions(t.price_plans), "left")
+    return reports.usage_estimate(hourly, priced).select(
+        "customer_id", "meter", "quantity", "estimate_cents", "customer_total_cents", "aggregated_through")
+
+
+def period_overview(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    close, records = _expected(t)
+    summary = billing.close_summary(close.calendar, close.invoices, close.lines)
+    return reports.period_overview(summary, crm.reconcile(records, t.crm_records))
+
+
+def latest_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Reconcile each closed period's records before and after a sync-log repair and resync,
+    keep the run history, and report the latest run per period."""
+    t = _t(spark, folder)
+    close, records = _expected(t)
+    history = join_path(run_folder(spark, "reconciliation"), "reconciliation_runs")
+    reconciled = crm.reconcile(records, t.crm_records)
+    periods = [r["period"] for r in close.calendar.select("period").orderBy("period").collect()]
+    for period in periods:
+        of_period = reconciled.filter(F.col("period") == period)
+        sync_job.append_reconciliation_run(spark, crm.drift_summary(of_period), period, SYNC_NOW, history)
+    return reports.latest_reconciliation(spark.read.parquet(history))
+
+
+def month_end_cycle(spark: SparkSession, folder: str) -> DataFrame:
+    """Close the newest period after all earlier ones, sync the ledger, then reconcile against
+    the merged snapshot; one summary row."""
+    t = _t(spark, folder)
+    calendar = billing.billing_calendar(t.billing_periods)
+    periods = [r["period"] for r in calendar.select("period").orderBy("period").collect()]
+    newest = periods[-1]
+    ledger = ledger_job.Ledger(spark, join_path(run_folder(spark, "month-end"), "ledger"))
+    if len(periods) > 1:
+        ledger_job.close_periods(spark, t.usage_events, t.price_plans, t.billing_periods, ledger, through=periods[-2])
+    ledger_job.close_periods(spark, t.usage_events, t.price_plans, t.billing_periods, ledger, through=newest)
+    invoices, lines = ledger.invoices(), ledger.lines()
+    result = sync_job.crm_sync(spark, invoices, lines, t.sync_log, t.crm_records, SYNC_NOW,
+                               join_path(ledger.root, "..", "sync"))
+    merged = spark.read.parquet(result.snapshot_path)
+    drift = crm.drift_summary(crm.reconcile(crm.expected_records(invoices, lines), merged))
+    history = join_path(ledger.root, "..", "reconciliation_runs")
+    sync_job.append_reconciliation_run(spark, drift, newest, SYNC_NOW, history)
+    closed = invoices.filter(F.col("period") == newest).agg(
+        F.count(F.lit(1)).alias("invoices"), F.coalesce(F.sum("total_cents"), F.lit(0)).cast("bigint").alias("total_cents"))
+    sent = result.summary.agg(F.sum("sent").cast("bigint").alias("sent"), F.sum("failed").cast("bigint").alias("failed"))
+    d = drift.collect()[0]
+    c = closed.collect()[0]
+    s = sent.collect()[0]
+    return spark.createDataFrame(
+        [(newest, c["invoices"], c["total_cents"], s["sent"] or 0, s["failed"] or 0, d["checked"], d["drift"])],
+        "period string, invoices bigint, total_cents bigint, sent bigint, failed bigint, checked bigint, drift bigint")
