@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.pricing import attach_plans
+from ledgerloom.operators.pricing import version_months
 from ledgerloom.operators.rating import QTY, cell_lines, charge, with_rating
 
 #: Calendars are one row per closed month; anything larger is not a calendar.
@@ -52,31 +52,37 @@ def billing_calendar(periods: DataFrame) -> DataFrame:
     return cal.select("period", "start", "end", "cutoff", "prev_cutoff", violation.alias("violation"))
 
 
-def small_calendar(calendar: DataFrame) -> DataFrame:
-    """Broadcast the calendar after proving it is calendar-sized."""
-    rows = calendar.count()
-    if rows > MAX_CALENDAR_ROWS:
-        raise ValueError(f"billing calendar has {rows} rows; expected one per closed month")
-    return F.broadcast(calendar)
+def last_period(calendar: DataFrame) -> str | None:
+    """The newest calendar period, after proving the calendar is calendar-sized (it is
+    broadcast to every task that locates events)."""
+    rows = calendar.select("period").limit(MAX_CALENDAR_ROWS + 1).collect()
+    if len(rows) > MAX_CALENDAR_ROWS:
+        raise ValueError(f"billing calendar has over {MAX_CALENDAR_ROWS} rows; expected one per closed month")
+    return max((r["period"] for r in rows), default=None)
 
 
 def billed_usage(events: DataFrame, calendar: DataFrame) -> DataFrame:
     """``customer_id, meter, usage_period, period, quantity, events``: every event with a
     closed billing period, summed per (customer, meter, usage month, billing period).
 
-    The calendar is broadcast and matched by arrival interval; the aggregate is partial on the
-    map side, so a customer holding a third of all events still ships one row per cell."""
-    cal = small_calendar(calendar.select(F.col("period").alias("_interval"), "cutoff", "prev_cutoff"))
-    closed = small_calendar(calendar.select(F.col("period").alias("period")))
+    Per event only timestamp arithmetic runs: its month start, the broadcast calendar row
+    whose arrival interval holds it, and the later of the two month starts. Month text is
+    formatted once per aggregated group. The aggregate is partial on the map side, so a
+    customer holding a third of all events still ships one row per cell and task."""
+    last_period(calendar)
+    month_start = F.col("start").cast("timestamp")
+    cal = F.broadcast(calendar.select(month_start.alias("_interval"), "cutoff", "prev_cutoff"))
+    closed = F.broadcast(calendar.select(month_start.alias("_billing")))
     ev = events.select("customer_id", "meter", "quantity", "received_at",
-                       F.date_format("occurred_at", "yyyy-MM").alias("usage_period"))
+                       F.date_trunc("month", "occurred_at").alias("_usage"))
     within = (F.col("received_at") <= F.col("cutoff")) & (
         F.col("prev_cutoff").isNull() | (F.col("received_at") > F.col("prev_cutoff")))
-    located = ev.join(cal, within, "inner").withColumn(
-        "period", F.greatest(F.col("usage_period"), F.col("_interval")))
-    billed = located.join(closed, "period", "left_semi")
-    return billed.groupBy("customer_id", "meter", "usage_period", "period").agg(
+    located = ev.join(cal, within, "inner").withColumn("_billing", F.greatest("_usage", "_interval"))
+    billed = located.join(closed, "_billing", "left_semi")
+    summed = billed.groupBy("customer_id", "meter", "_usage", "_billing").agg(
         F.sum("quantity").cast(QTY).alias("quantity"), F.count(F.lit(1)).alias("events"))
+    return summed.select("customer_id", "meter", F.date_format("_usage", "yyyy-MM").alias("usage_period"),
+                         F.date_format("_billing", "yyyy-MM").alias("period"), "quantity", "events")
 
 
 def period_usage(billed: DataFrame) -> DataFrame:
@@ -108,11 +114,24 @@ def _require_plan(priced: DataFrame, what: str) -> DataFrame:
     return priced.filter(F.when(F.col("plan_id").isNull(), failure).otherwise(F.lit(True)))
 
 
-def late_adjustments(billed: DataFrame, versions: DataFrame) -> DataFrame:
+def plan_months(versions: DataFrame, through: str | None) -> DataFrame:
+    """The version that applies per (meter, month) up to ``through``: one small table that
+    every billed cell finds its plan in by an equi-join."""
+    return version_months(versions, through or "1970-01")
+
+
+def _with_plan(cells: DataFrame, months: DataFrame) -> DataFrame:
+    keys = ["meter", "month", "period"] if "period" in months.columns else ["meter", "month"]
+    plan = months.select(*keys, "plan_id", "min_commit_cents", "tier_list")
+    return cells.join(plan, keys, "left")
+
+
+def late_adjustments(billed: DataFrame, months: DataFrame) -> DataFrame:
     """One adjustment line per late row, priced under the usage month's plan:
-    charge(billed + late) - charge(billed). Zero-cent lines are kept."""
+    charge(billed + late) - charge(billed). Zero-cent lines are kept. ``months`` is
+    :func:`plan_months`."""
     late = previously_billed(billed).withColumn("month", F.col("usage_period"))
-    priced = _require_plan(attach_plans(late, versions, "left"), "late usage")
+    priced = _require_plan(_with_plan(late, months), "late usage")
     before = charge(F.col("billed_qty"))
     after = charge((F.col("billed_qty") + F.col("late_qty")).cast(QTY))
     return priced.select(
@@ -126,17 +145,18 @@ def invoice_id(customer: Column, period: Column) -> Column:
     return F.concat(F.lit("inv_"), period, F.lit("_"), customer)
 
 
-def invoice_lines(billed: DataFrame, versions: DataFrame) -> DataFrame:
+def invoice_lines(billed: DataFrame, months: DataFrame) -> DataFrame:
     """Every invoice line of every closed period, numbered as the ledger stores them: meters
-    ascending, each meter's tiers then its minimum, then adjustments by (usage month, meter)."""
+    ascending, each meter's tiers then its minimum, then adjustments by (usage month, meter).
+    ``months`` is :func:`plan_months` up to the newest closed period."""
     usage = period_usage(billed).withColumn("month", F.col("period"))
-    priced = _require_plan(attach_plans(usage, versions, "left"), "billed usage")
+    priced = _require_plan(_with_plan(usage, months), "billed usage")
     usage_lines = cell_lines(with_rating(priced)).select(
         "customer_id", "period", "kind", "meter", F.col("period").alias("usage_period"), "description",
         F.col("line_quantity").alias("quantity"), F.col("line_unit_price").alias("unit_price"), "amount_cents",
         F.lit(0).alias("_section"), F.col("meter").alias("_k1"), F.lit("").alias("_k2"),
         F.col("cell_line_no").alias("_k3"))
-    adjustments = late_adjustments(billed, versions).select(
+    adjustments = late_adjustments(billed, months).select(
         "customer_id", "period", "kind", "meter", "usage_period", "description", "quantity", "unit_price",
         "amount_cents", F.lit(1).alias("_section"), F.col("usage_period").alias("_k1"),
         F.col("meter").alias("_k2"), F.lit(0).alias("_k3"))

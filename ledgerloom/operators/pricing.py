@@ -152,7 +152,8 @@ def version_months(versions: DataFrame, last_month: str) -> DataFrame:
     the version that applies. A version applies from the first month starting on or after its
     effective_from until the next version's first month; a later version starting in the same
     month replaces it. The result grows with meters x months, never with usage."""
-    by_start = Window.partitionBy("meter").orderBy("effective_from")
+    keys = ["meter", "period"] if "period" in versions.columns else ["meter"]
+    by_start = Window.partitionBy(*keys).orderBy("effective_from")
     start = F.col("effective_from")
     first = F.when(F.dayofmonth(start) == 1, start).otherwise(F.add_months(F.trunc(start, "month"), 1))
     last = F.to_date(F.lit(f"{last_month}-01"))

@@ -14,27 +14,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.operators import billing, pricing
-from ledgerloom.session import join_path
+from ledgerloom.session import join_path, materialize, run_folder
 
 
 class PeriodNotClosedError(ValueError):
     """Re-rating was asked for a period the calendar has not closed."""
 
 
+def _close(events: DataFrame, periods: DataFrame, versions_for, name: str) -> tuple[DataFrame, DataFrame]:
+    spark = events.sparkSession
+    scratch = run_folder(spark, name)
+    calendar = billing.billing_calendar(periods)
+    months = billing.plan_months(versions_for(calendar), billing.last_period(calendar))
+    billed = materialize(billing.billed_usage(events, calendar), scratch, "billed")
+    lines = materialize(billing.invoice_lines(billed, months), scratch, "lines")
+    return lines, billing.invoices(lines)
+
+
 def close_as_billed(events: DataFrame, price_plans: DataFrame, periods: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(lines, invoices)`` as each close billed them: every period priced only with plan
     versions created at or before its own cutoff."""
-    calendar = billing.billing_calendar(periods)
-    known = pricing.versions_known_at(pricing.plan_versions(price_plans), calendar)
-    lines = billing.invoice_lines(billing.billed_usage(events, calendar), known)
-    return lines, billing.invoices(lines)
+    return _close(events, periods,
+                  lambda cal: pricing.versions_known_at(pricing.plan_versions(price_plans), cal), "close-as-billed")
 
 
 def close_now(events: DataFrame, price_plans: DataFrame, periods: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(lines, invoices)`` recomputed with the stored cutoffs and the full current catalogue."""
-    calendar = billing.billing_calendar(periods)
-    lines = billing.invoice_lines(billing.billed_usage(events, calendar), pricing.plan_versions(price_plans))
-    return lines, billing.invoices(lines)
+    return _close(events, periods, lambda cal: pricing.plan_versions(price_plans), "close-now")
 
 
 def require_closed(periods: DataFrame, wanted: list[str] | None) -> None:

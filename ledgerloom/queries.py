@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.operators import billing, pricing, rating
+from ledgerloom.session import materialize, run_folder
 from ledgerloom.sources.tables import Tables
 
 #: The open month after the last closed period, for which estimates and plan lookups run.
@@ -87,14 +88,22 @@ def charge_usage(spark: SparkSession, folder: str) -> DataFrame:
 # ---- period close ------------------------------------------------------------------------
 
 class Close:
-    """The lazily built close of every billing period of one table folder."""
+    """The close of every billing period of one table folder.
+
+    The billed cells and the invoice lines are each read by several branches, so each is
+    written once to a scratch folder under the shared checkpoint folder and read back; both
+    are far smaller than the event log. Calendar and plan tables are tiny and stay lazy."""
 
     def __init__(self, t: Tables, price_plans: DataFrame | None = None, events: DataFrame | None = None):
         self.t = t
+        scratch = run_folder(t.spark, "close")
         self.calendar = billing.billing_calendar(t.billing_periods)
-        self.versions = pricing.plan_versions(price_plans if price_plans is not None else t.price_plans)
-        self.billed = billing.billed_usage(events if events is not None else t.usage_events, self.calendar)
-        self.lines = billing.invoice_lines(self.billed, self.versions)
+        plans = price_plans if price_plans is not None else t.price_plans
+        self.versions = pricing.plan_versions(plans)
+        self.months = billing.plan_months(self.versions, billing.last_period(self.calendar))
+        log = events if events is not None else t.usage_events
+        self.billed = materialize(billing.billed_usage(log, self.calendar), scratch, "billed")
+        self.lines = materialize(billing.invoice_lines(self.billed, self.months), scratch, "lines")
         self.invoices = billing.invoices(self.lines)
 
 
@@ -122,7 +131,7 @@ def previously_billed(spark: SparkSession, folder: str) -> DataFrame:
 def late_adjustments(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     close = Close(t)
-    return billing.late_adjustments(close.billed, close.versions)
+    return billing.late_adjustments(close.billed, close.months)
 
 
 def invoice_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -146,7 +155,7 @@ def close_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 from ledgerloom.plans import ledger as ledger_job  # noqa: E402
 from ledgerloom.plans import rerate as rerate_job  # noqa: E402
-from ledgerloom.session import join_path, run_folder  # noqa: E402
+from ledgerloom.session import join_path  # noqa: E402
 
 
 def _closed_ledger(spark: SparkSession, folder: str, t: Tables | None = None) -> ledger_job.Ledger:
