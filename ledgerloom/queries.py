@@ -201,6 +201,11 @@ def ledger_digest(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame([(count, digest)], "invoices bigint, digest string")
 
 
+def bucketed_ledger_digest(spark: SparkSession, folder: str) -> DataFrame:
+    """A parallel fingerprint of the ledger for ledgers too large for one sequential hash."""
+    return rerate_job.bucketed_digest(Close(_t(spark, folder)).invoices)
+
+
 def replay_check(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     ledger = _closed_ledger(spark, folder, t)
