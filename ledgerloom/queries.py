@@ -229,26 +229,31 @@ def validate_request_events(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def request_rejections(spark: SparkSession, folder: str) -> DataFrame:
-    return ingest.request_rejections(_t(spark, folder).ingest_requests)
+    return _parsed(spark, _t(spark, folder)).rejections()
 
 
 def dedupe_request_events(spark: SparkSession, folder: str) -> DataFrame:
-    return ingest.dedupe_request_events(_t(spark, folder).ingest_requests)
+    return ingest.dedupe_request_events(_parsed(spark, _t(spark, folder)))
+
+
+def _parsed(spark: SparkSession, t: Tables) -> ingest.ParsedRequests:
+    return ingest_job.parse_once(t.ingest_requests, run_folder(spark, "parsed-requests"))
 
 
 def ingest_batches(spark: SparkSession, folder: str) -> DataFrame:
     """Append new events to a fresh log folder, then run again to prove nothing more is added."""
     t = _t(spark, folder)
     target = join_path(run_folder(spark, "ingest"), "appended_events")
-    ingest_job.ingest_batches(spark, t.ingest_requests, t.usage_events, target)
-    if ingest_job.ingest_batches(spark, t.ingest_requests, t.usage_events, target):
+    parsed = _parsed(spark, t)
+    ingest_job.ingest_batches(spark, parsed, t.usage_events, target)
+    if ingest_job.ingest_batches(spark, parsed, t.usage_events, target):
         raise RuntimeError("a second ingest over the same requests stored events again")
     return ingest_job.appended(spark, target)
 
 
 def ingest_report(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
-    return ingest.ingest_report(t.ingest_requests, t.usage_events)
+    return ingest.ingest_report(_parsed(spark, t), t.usage_events)
 
 
 def lookup_resent_events(spark: SparkSession, folder: str) -> DataFrame:
@@ -258,7 +263,7 @@ def lookup_resent_events(spark: SparkSession, folder: str) -> DataFrame:
 
 def resend_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
-    return ingest.resend_conflicts(t.ingest_requests, t.usage_events)
+    return ingest.resend_conflicts(_parsed(spark, t), t.usage_events)
 
 
 def duplicate_usage_suspects(spark: SparkSession, folder: str) -> DataFrame:
@@ -413,7 +418,10 @@ def _sync(spark: SparkSession, t: Tables) -> sync_job.SyncResult:
 
 
 def crm_sync(spark: SparkSession, folder: str) -> DataFrame:
-    return _sync(spark, _t(spark, folder)).sent
+    """Sync the ledger; fails, after every outcome is logged, if any record failed."""
+    result = _sync(spark, _t(spark, folder))
+    result.raise_if_failed()
+    return result.sent
 
 
 def update_sync_log(spark: SparkSession, folder: str) -> DataFrame:
