@@ -21,26 +21,37 @@ class PeriodNotClosedError(ValueError):
     """Re-rating was asked for a period the calendar has not closed."""
 
 
-def _close(events: DataFrame, periods: DataFrame, versions_for, name: str) -> tuple[DataFrame, DataFrame]:
+def billed_once(events: DataFrame, periods: DataFrame) -> DataFrame:
+    """Billed cells of every closed period, written once for the closes that share them."""
+    scratch = run_folder(events.sparkSession, "billed")
+    return materialize(billing.billed_usage(events, billing.billing_calendar(periods)), scratch, "billed")
+
+
+def _close(events: DataFrame, periods: DataFrame, versions_for, name: str,
+           billed: DataFrame | None) -> tuple[DataFrame, DataFrame]:
     spark = events.sparkSession
     scratch = run_folder(spark, name)
     calendar = billing.billing_calendar(periods)
     months = billing.plan_months(versions_for(calendar), billing.last_period(calendar))
-    billed = materialize(billing.billed_usage(events, calendar), scratch, "billed")
+    if billed is None:
+        billed = materialize(billing.billed_usage(events, calendar), scratch, "billed")
     lines = materialize(billing.invoice_lines(billed, months), scratch, "lines")
     return lines, billing.invoices(lines)
 
 
-def close_as_billed(events: DataFrame, price_plans: DataFrame, periods: DataFrame) -> tuple[DataFrame, DataFrame]:
+def close_as_billed(events: DataFrame, price_plans: DataFrame, periods: DataFrame,
+                    billed: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """``(lines, invoices)`` as each close billed them: every period priced only with plan
     versions created at or before its own cutoff."""
     return _close(events, periods,
-                  lambda cal: pricing.versions_known_at(pricing.plan_versions(price_plans), cal), "close-as-billed")
+                  lambda cal: pricing.versions_known_at(pricing.plan_versions(price_plans), cal), "close-as-billed",
+                  billed)
 
 
-def close_now(events: DataFrame, price_plans: DataFrame, periods: DataFrame) -> tuple[DataFrame, DataFrame]:
+def close_now(events: DataFrame, price_plans: DataFrame, periods: DataFrame,
+              billed: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """``(lines, invoices)`` recomputed with the stored cutoffs and the full current catalogue."""
-    return _close(events, periods, lambda cal: pricing.plan_versions(price_plans), "close-now")
+    return _close(events, periods, lambda cal: pricing.plan_versions(price_plans), "close-now", billed)
 
 
 def require_closed(periods: DataFrame, wanted: list[str] | None) -> None:
@@ -121,6 +132,7 @@ def replay(spark: SparkSession, events: DataFrame, price_plans: DataFrame, perio
     One row per run: events read, invoices rebuilt, mismatching invoice ids (hash differs or
     one side only, also written to ``scratch``), the rebuilt ledger digest, and whether it agrees."""
     results = []
+    log_rows = events.count()
     stored = stored_invoices.select("id", F.col("content_hash").alias("_stored"))
     for run in range(1, runs + 1):
         salt = f"{seed}:{run}"
@@ -135,7 +147,7 @@ def replay(spark: SparkSession, events: DataFrame, price_plans: DataFrame, perio
         mismatched.write.mode("overwrite").parquet(join_path(run_path, "mismatched_ids"))
         n_mismatch = spark.read.parquet(join_path(run_path, "mismatched_ids")).count()
         n_invoices, digest = ledger_digest(written)
-        results.append((run, shuffled.count(), n_invoices, n_mismatch, digest))
+        results.append((run, log_rows, n_invoices, n_mismatch, digest))
     digests = {r[4] for r in results}
     rows = [(r[0], r[1], r[2], r[3], r[4], r[3] == 0 and len(digests) == 1) for r in results]
     return spark.createDataFrame(rows, "run int, events bigint, invoices bigint, mismatches bigint, digest string, agrees boolean")

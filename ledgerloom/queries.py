@@ -162,8 +162,9 @@ def _closed_ledger(spark: SparkSession, folder: str, t: Tables | None = None) ->
     """Close every period into a new ledger folder, then close again to prove nothing changes."""
     t = t or _t(spark, folder)
     ledger = ledger_job.Ledger(spark, join_path(run_folder(spark, "ledger"), "ledger"))
-    ledger_job.close_periods(spark, t.usage_events, t.price_plans, t.billing_periods, ledger)
-    again = ledger_job.close_periods(spark, t.usage_events, t.price_plans, t.billing_periods, ledger)
+    first = ledger_job.close_periods(spark, t.usage_events, t.price_plans, t.billing_periods, ledger)
+    again = ledger_job.close_periods(spark, t.usage_events, t.price_plans, t.billing_periods, ledger,
+                                     billed=first.get("billed"))
     if again["closed"]:
         raise RuntimeError(f"a second close wrote periods again: {again['closed']}")
     return ledger
@@ -173,11 +174,16 @@ def close_periods(spark: SparkSession, folder: str) -> DataFrame:
     return _closed_ledger(spark, folder).invoices()
 
 
+def _both_closes(t: Tables) -> tuple[tuple[DataFrame, DataFrame], tuple[DataFrame, DataFrame]]:
+    """The ledger as billed and as re-rated now, from one pass over the events."""
+    billed = rerate_job.billed_once(t.usage_events, t.billing_periods)
+    stored = rerate_job.close_as_billed(t.usage_events, t.price_plans, t.billing_periods, billed)
+    recomputed = rerate_job.close_now(t.usage_events, t.price_plans, t.billing_periods, billed)
+    return stored, recomputed
+
+
 def _rerate(spark: SparkSession, folder: str) -> DataFrame:
-    t = _t(spark, folder)
-    rerate_job.require_closed(t.billing_periods, None)
-    _, stored = rerate_job.close_as_billed(t.usage_events, t.price_plans, t.billing_periods)
-    _, recomputed = rerate_job.close_now(t.usage_events, t.price_plans, t.billing_periods)
+    (_, stored), (_, recomputed) = _both_closes(_t(spark, folder))
     return rerate_job.rerate(stored, recomputed)
 
 
@@ -190,9 +196,7 @@ def rerate_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def diff_invoice_lines(spark: SparkSession, folder: str) -> DataFrame:
-    t = _t(spark, folder)
-    stored, _ = rerate_job.close_as_billed(t.usage_events, t.price_plans, t.billing_periods)
-    recomputed, _ = rerate_job.close_now(t.usage_events, t.price_plans, t.billing_periods)
+    (stored, _), (recomputed, _) = _both_closes(_t(spark, folder))
     return rerate_job.diff_invoice_lines(stored, recomputed)
 
 
@@ -526,9 +530,12 @@ def month_end_cycle(spark: SparkSession, folder: str) -> DataFrame:
     periods = [r["period"] for r in calendar.select("period").orderBy("period").collect()]
     newest = periods[-1]
     ledger = ledger_job.Ledger(spark, join_path(run_folder(spark, "month-end"), "ledger"))
+    billed = None
     if len(periods) > 1:
-        ledger_job.close_periods(spark, t.usage_events, t.price_plans, t.billing_periods, ledger, through=periods[-2])
-    ledger_job.close_periods(spark, t.usage_events, t.price_plans, t.billing_periods, ledger, through=newest)
+        billed = ledger_job.close_periods(spark, t.usage_events, t.price_plans, t.billing_periods, ledger,
+                                          through=periods[-2])["billed"]
+    ledger_job.close_periods(spark, t.usage_events, t.price_plans, t.billing_periods, ledger, through=newest,
+                             billed=billed)
     invoices, lines = ledger.invoices(), ledger.lines()
     result = sync_job.crm_sync(spark, invoices, lines, t.sync_log, t.crm_records, SYNC_NOW,
                                join_path(ledger.root, "..", "sync"))
