@@ -112,6 +112,13 @@ def plan_versions(price_plans: DataFrame) -> DataFrame:
                       _tier_list(cat).alias("tier_list"))
 
 
+def add_plan_versions(price_plans: DataFrame, submitted: DataFrame) -> DataFrame:
+    """Append submitted versions whose (meter, effective_from) is not taken yet; an existing
+    version is never edited. Both sides have the ``price_plans`` columns."""
+    fresh = submitted.join(price_plans.select("meter", "effective_from"), ["meter", "effective_from"], "left_anti")
+    return price_plans.unionByName(fresh.select(*price_plans.columns))
+
+
 def public_catalogue(price_plans: DataFrame) -> DataFrame:
     return plan_catalogue(price_plans).drop("_tiers")
 

@@ -91,3 +91,13 @@ def test_stored_ids_are_not_stored_again(spark):
     conflicts = ingest.resend_conflicts(reqs, stored).collect()
     assert [(r["event_id"], r["copies"], r["payloads"], r["kept_quantity"]) for r in conflicts] == [
         ("evt-1", 2, 2, Decimal("2"))]
+
+
+def test_event_files_single_and_envelope(spark, tmp_path):
+    path = tmp_path / "events.jsonl"
+    lines = [json.dumps(_event(1)), json.dumps({"events": [_event(2), _event(1, quantity="9")]}), ""]
+    path.write_text("\n".join(lines))
+    reqs = request_source.read_event_files(spark, str(path))
+    kept = {r["event_id"]: r["quantity"] for r in ingest.dedupe_request_events(reqs).collect()}
+    assert kept == {"evt-1": Decimal("1.5"), "evt-2": Decimal("1.5")}
+    assert len(request_source.read_request_events(reqs).collect()) == 3

@@ -56,3 +56,15 @@ def test_mid_month_version_applies_next_month(spark):
     got = {(r["meter"], r["period"]): r["plan_id"] for r in pricing.plans_as_of(plans, months, "2026-03").collect()}
     assert got[("gb_stored", "2026-02")] == 2 and got[("gb_stored", "2026-03")] == 50
     assert got[("api_calls", "2026-03")] == 1
+
+
+def test_add_plan_versions_never_edits(spark):
+    plans = default_plans(spark)
+    submitted = spark.createDataFrame(
+        [_plan(60, model="flat", unit_price="0.5", meter="gb_stored"),
+         _plan(61, model="flat", unit_price="0.02", meter="gb_stored", start=dt.date(2026, 1, 1))],
+        plans.schema)
+    merged = pricing.add_plan_versions(plans, submitted)
+    got = {(r["meter"], r["effective_from"]): r["plan_id"] for r in merged.collect()}
+    assert got[("gb_stored", EPOCH)] == 2 and got[("gb_stored", dt.date(2026, 1, 1))] == 61
+    assert merged.count() == 3
