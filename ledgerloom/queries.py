@@ -313,7 +313,8 @@ def rollup_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def usage_series(spark: SparkSession, folder: str) -> DataFrame:
-    return rollup.usage_series(rollup.hourly_usage(_t(spark, folder).usage_events), SERIES_PERIOD, SERIES_GRANULARITY)
+    month = rollup.events_in_month(_t(spark, folder).usage_events, SERIES_PERIOD)
+    return rollup.usage_series(rollup.hourly_usage(month), SERIES_PERIOD, SERIES_GRANULARITY)
 
 
 def usage_growth_by_customer(spark: SparkSession, folder: str) -> DataFrame:
