@@ -220,20 +220,22 @@ def reconcile(records: DataFrame, snapshot: DataFrame) -> DataFrame:
                          "period", "total", F.col("_crm_total").alias("_crm_total"))
 
 
-def drift_summary(reconciled: DataFrame) -> DataFrame:
+def drift_summary(reconciled: DataFrame, by: list[str] | None = None) -> DataFrame:
     """One reconciliation run: checked, missing, mismatched, drift and invoice totals on both
-    sides (the CRM side over expected invoices found in the snapshot). A single aggregate."""
+    sides (the CRM side over expected invoices found in the snapshot). A single aggregate;
+    with ``by`` (for example ``["period"]``) one run per group."""
     invoice = F.col("entity") == INVOICE
 
     def cents(col: str) -> Column:
         return (F.bround(F.col(col).try_cast("decimal(38,10)"), 2) * 100).cast("bigint")
 
-    return reconciled.agg(
+    grouped = reconciled.groupBy(*by) if by else reconciled.groupBy()
+    return grouped.agg(
         F.count(F.lit(1)).alias("checked"), F.count_if(F.col("state") == "missing").alias("missing"),
         F.count_if(F.col("state") == "mismatched").alias("mismatched"),
         F.sum(F.when(invoice, cents("total"))).alias("_ledger"),
         F.sum(F.when(invoice & (F.col("state") != "missing"), cents("_crm_total"))).alias("_crm"),
-    ).select("checked", "missing", "mismatched", (F.col("missing") + F.col("mismatched")).alias("drift"),
+    ).select(*(by or []), "checked", "missing", "mismatched", (F.col("missing") + F.col("mismatched")).alias("drift"),
              F.coalesce("_ledger", F.lit(0)).cast("bigint").alias("ledger_total_cents"),
              F.coalesce("_crm", F.lit(0)).cast("bigint").alias("crm_total_cents"))
 

@@ -510,16 +510,13 @@ def period_overview(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def latest_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    """Reconcile each closed period's records before and after a sync-log repair and resync,
-    keep the run history, and report the latest run per period."""
+    """Reconcile each closed period's records (its invoices and its usage months' summaries),
+    append one run per period to a run history, and report the latest run per period."""
     t = _t(spark, folder)
     close, records = _expected(t)
     history = join_path(run_folder(spark, "reconciliation"), "reconciliation_runs")
-    reconciled = crm.reconcile(records, t.crm_records)
-    periods = [r["period"] for r in close.calendar.select("period").orderBy("period").collect()]
-    for period in periods:
-        of_period = reconciled.filter(F.col("period") == period)
-        sync_job.append_reconciliation_run(spark, crm.drift_summary(of_period), period, SYNC_NOW, history)
+    reconciled = crm.reconcile(records, t.crm_records).join(close.calendar.select("period"), "period", "left_semi")
+    sync_job.append_reconciliation_run(spark, crm.drift_summary(reconciled, by=["period"]), None, SYNC_NOW, history)
     return reports.latest_reconciliation(spark.read.parquet(history))
 
 
