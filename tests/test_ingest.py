@@ -101,3 +101,21 @@ def test_event_files_single_and_envelope(spark, tmp_path):
     kept = {r["event_id"]: r["quantity"] for r in ingest.dedupe_request_events(reqs).collect()}
     assert kept == {"evt-1": Decimal("1.5"), "evt-2": Decimal("1.5")}
     assert len(request_source.read_request_events(reqs).collect()) == 3
+
+
+def test_more_event_rules(spark):
+    cases = {
+        "ok-number": (_event(20, quantity=1.5), True),
+        "ok-offset": (_event(21, occurred_at="2026-08-01T10:00:00.123456-05:00"), True),
+        "ok-trailing-zeros": (_event(22, quantity="1.50000000"), True),
+        "non-ascii-customer": (_event(23, customer_id="käse"), False),
+        "long-id": (_event(24, event_id="x" * 201), False),
+        "max-id": (_event(25, event_id="y" * 200), True),
+        "plus-sign": (_event(26, quantity="+1"), False),
+        "exponent": (_event(27, quantity="1e3"), False),
+        "bad-month": (_event(28, occurred_at="2026-13-01T10:00:00Z"), False),
+        "id-number": (_event(29, event_id=29), False),
+    }
+    reqs = _requests(spark, [batch(ev) for ev, _ in cases.values()])
+    got = {r["request_id"]: r["valid"] for r in ingest.validate_request_events(reqs).collect()}
+    assert [got[i + 1] for i in range(len(cases))] == [ok for _, ok in cases.values()]
