@@ -541,12 +541,11 @@ def month_end_cycle(spark: SparkSession, folder: str) -> DataFrame:
     drift = crm.drift_summary(crm.reconcile(crm.expected_records(invoices, lines), merged))
     history = join_path(ledger.root, "..", "reconciliation_runs")
     sync_job.append_reconciliation_run(spark, drift, newest, SYNC_NOW, history)
-    closed = invoices.filter(F.col("period") == newest).agg(
-        F.count(F.lit(1)).alias("invoices"), F.coalesce(F.sum("total_cents"), F.lit(0)).cast("bigint").alias("total_cents"))
-    sent = result.summary.agg(F.sum("sent").cast("bigint").alias("sent"), F.sum("failed").cast("bigint").alias("failed"))
-    d = drift.collect()[0]
-    c = closed.collect()[0]
-    s = sent.collect()[0]
+    d = spark.read.parquet(history).orderBy(F.col("id").desc()).first()
+    c = invoices.filter(F.col("period") == newest).agg(
+        F.count(F.lit(1)).alias("invoices"), F.coalesce(F.sum("total_cents"), F.lit(0)).cast("bigint").alias("total_cents")).first()
+    s = spark.read.parquet(result.outcomes_path).agg(
+        F.count(F.lit(1)).alias("sent"), F.count_if(F.col("outcome") == "failed").alias("failed")).first()
     return spark.createDataFrame(
         [(newest, c["invoices"], c["total_cents"], s["sent"] or 0, s["failed"] or 0, d["checked"], d["drift"])],
         "period string, invoices bigint, total_cents bigint, sent bigint, failed bigint, checked bigint, drift bigint")
