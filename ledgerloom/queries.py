@@ -8,12 +8,22 @@ entry points a scheduler or notebook calls; the logic lives in ``ledgerloom.oper
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.operators import billing, pricing, rating
-from ledgerloom.session import materialize, run_folder
+from ledgerloom.operators import billing, crm, ingest, pricing, rating, reports, rollup
+from ledgerloom.plans import ingest as ingest_job
+from ledgerloom.plans import ledger as ledger_job
+from ledgerloom.plans import rerate as rerate_job
+from ledgerloom.plans import rollup as rollup_job
+from ledgerloom.plans import sync as sync_job
+from ledgerloom.session import join_path, materialize, run_folder
+from ledgerloom.sources import requests as request_source
 from ledgerloom.sources.tables import Tables
+from ledgerloom.streaming import hourly as hourly_stream
+from ledgerloom.streaming import ingest as ingest_stream
 
 #: The open month after the last closed period, for which estimates and plan lookups run.
 OPEN_MONTH = "2026-07"
@@ -153,10 +163,6 @@ def close_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---- close job, re-rating and replay -----------------------------------------------------
 
-from ledgerloom.plans import ledger as ledger_job  # noqa: E402
-from ledgerloom.plans import rerate as rerate_job  # noqa: E402
-from ledgerloom.session import join_path  # noqa: E402
-
 
 def _closed_ledger(spark: SparkSession, folder: str, t: Tables | None = None) -> ledger_job.Ledger:
     """Close every period into a new ledger folder, then close again to prove nothing changes."""
@@ -219,10 +225,6 @@ def replay_check(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---- ingest ------------------------------------------------------------------------------
 
-from ledgerloom.operators import ingest  # noqa: E402
-from ledgerloom.plans import ingest as ingest_job  # noqa: E402
-from ledgerloom.sources import requests as request_source  # noqa: E402
-
 
 def read_request_events(spark: SparkSession, folder: str) -> DataFrame:
     return request_source.read_request_events(_t(spark, folder).ingest_requests)
@@ -276,10 +278,6 @@ def duplicate_usage_suspects(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---- rollups -----------------------------------------------------------------------------
 
-import datetime as _dt  # noqa: E402
-
-from ledgerloom.operators import rollup  # noqa: E402
-from ledgerloom.plans import rollup as rollup_job  # noqa: E402
 
 _UTC = _dt.timezone.utc
 #: Arrival watermark of the last rollup pass, and the time of the next one.
@@ -340,9 +338,6 @@ def refresh_hourly_rollup(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---- streaming ---------------------------------------------------------------------------
 
-from ledgerloom.streaming import hourly as hourly_stream  # noqa: E402
-from ledgerloom.streaming import ingest as ingest_stream  # noqa: E402
-
 
 def stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Drain the request stream, restart it from its checkpoint, and return what was appended."""
@@ -368,8 +363,6 @@ def stream_hourly_usage(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---- CRM ---------------------------------------------------------------------------------
 
-from ledgerloom.operators import crm, reports  # noqa: E402
-from ledgerloom.plans import sync as sync_job  # noqa: E402
 
 #: Time of the CRM sync run.
 SYNC_NOW = _dt.datetime(2026, 8, 3, tzinfo=_UTC)

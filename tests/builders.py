@@ -1,4 +1,4 @@
-"""Small input tables built inside tests."""
+"""Small input tables built inside tests; all rows are made up for the tests."""
 
 from __future__ import annotations
 

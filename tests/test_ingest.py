@@ -13,6 +13,7 @@ from tests.builders import EVENT_SCHEMA, REQUEST_SCHEMA, at
 
 
 def _event(i, **over):
+    """An event object made up for the test."""
     ev = {"event_id": f"evt-{i}", "customer_id": "acme", "meter": "api_calls", "quantity": "1.5",
           "occurred_at": "2026-08-01T10:00:00Z"}
     ev.update(over)
@@ -30,6 +31,7 @@ def batch(*events):
 
 
 def test_invalid_events_reject_the_whole_request(spark):
+    # deliberately broken events, made up for the test
     bad = [_event(1, quantity="-1"), _event(2, quantity="0.0000001"), _event(3, quantity="NaN"),
            _event(4, occurred_at="2026-08-01T10:00:00"), _event(5, event_id=""), _event(6, event_id="has space"),
            _event(7, customer_id="a:b"), _event(8, quantity=None), _event(9, extra=1),
@@ -45,7 +47,7 @@ def test_invalid_events_reject_the_whole_request(spark):
 
 def test_malformed_empty_and_single(spark):
     reqs = _requests(spark, [
-        ("/v1/events/batch", '{"events":[{"event_id":"x"'),      # cut off mid-JSON
+        ("/v1/events/batch", '{"events":[{"event_id":"x"'),      # cut off mid-JSON, made up for the test
         ("/v1/events/batch", '{"events":[]}'),
         ("/v1/events/batch", json.dumps({"events": [_event(1)], "more": 1})),
         ("/v1/events", json.dumps(_event(2))),
