@@ -52,32 +52,55 @@ def billing_calendar(periods: DataFrame) -> DataFrame:
     return cal.select("period", "start", "end", "cutoff", "prev_cutoff", violation.alias("violation"))
 
 
-def last_period(calendar: DataFrame) -> str | None:
-    """The newest calendar period, after proving the calendar is calendar-sized (it is
-    broadcast to every task that locates events)."""
-    rows = calendar.select("period").limit(MAX_CALENDAR_ROWS + 1).collect()
+def _calendar_rows(calendar: DataFrame) -> list:
+    """The calendar's rows, after proving it is calendar-sized (it is broadcast to every task
+    that locates events)."""
+    rows = calendar.select("period", "cutoff", "prev_cutoff").limit(MAX_CALENDAR_ROWS + 1).collect()
     if len(rows) > MAX_CALENDAR_ROWS:
         raise ValueError(f"billing calendar has over {MAX_CALENDAR_ROWS} rows; expected one per closed month")
-    return max((r["period"] for r in rows), default=None)
+    return rows
+
+
+def last_period(calendar: DataFrame) -> str | None:
+    """The newest calendar period."""
+    return max((r["period"] for r in _calendar_rows(calendar)), default=None)
+
+
+def arrival_intervals(calendar: DataFrame) -> DataFrame:
+    """Each period's arrival interval (previous cutoff, cutoff], once per UTC month it touches
+    (``_key``): an event finds its interval by an equi-join on its arrival month instead of
+    being compared with every period. About two rows per period."""
+    lo = F.coalesce(F.date_trunc("month", "prev_cutoff"), F.date_trunc("month", "cutoff"))
+    hi = F.date_trunc("month", "cutoff")
+    keys = F.when(lo <= hi, F.sequence(lo, hi, F.expr("INTERVAL 1 MONTH")))
+    return (calendar.select(F.col("start").cast("timestamp").alias("_interval"), "cutoff", "prev_cutoff")
+            .withColumn("_key", F.explode(keys)))
 
 
 def billed_usage(events: DataFrame, calendar: DataFrame) -> DataFrame:
     """``customer_id, meter, usage_period, period, quantity, events``: every event with a
     closed billing period, summed per (customer, meter, usage month, billing period).
 
-    Per event only timestamp arithmetic runs: its month start, the broadcast calendar row
-    whose arrival interval holds it, and the later of the two month starts. Month text is
-    formatted once per aggregated group. The aggregate is partial on the map side, so a
-    customer holding a third of all events still ships one row per cell and task."""
-    last_period(calendar)
-    month_start = F.col("start").cast("timestamp")
-    cal = F.broadcast(calendar.select(month_start.alias("_interval"), "cutoff", "prev_cutoff"))
-    closed = F.broadcast(calendar.select(month_start.alias("_billing")))
+    Per event only timestamp arithmetic and one broadcast hash probe run: its arrival month
+    (arrivals before the first cutoff's month count as that month) finds the one or two
+    intervals touching that month, the bounds pick the interval, and the later of usage month
+    and interval month is the billing period. Month text is formatted once per aggregated
+    group. The aggregate is partial on the map side, so a customer holding a third of all
+    events still ships one row per cell and task."""
+    rows = _calendar_rows(calendar)
+    firsts = [r["cutoff"] for r in rows if r["prev_cutoff"] is None]
+    if not firsts:
+        return events.sparkSession.createDataFrame(
+            [], "customer_id string, meter string, usage_period string, period string, quantity decimal(30,6), events bigint")
+    floor = F.date_trunc("month", F.lit(min(firsts)).cast("timestamp"))
+    intervals = F.broadcast(arrival_intervals(calendar))
+    closed = F.broadcast(calendar.select(F.col("start").cast("timestamp").alias("_billing")))
     ev = events.select("customer_id", "meter", "quantity", "received_at",
-                       F.date_trunc("month", "occurred_at").alias("_usage"))
+                       F.date_trunc("month", "occurred_at").alias("_usage"),
+                       F.greatest(F.date_trunc("month", "received_at"), floor).alias("_key"))
     within = (F.col("received_at") <= F.col("cutoff")) & (
         F.col("prev_cutoff").isNull() | (F.col("received_at") > F.col("prev_cutoff")))
-    located = ev.join(cal, within, "inner").withColumn("_billing", F.greatest("_usage", "_interval"))
+    located = ev.join(intervals, "_key").filter(within).withColumn("_billing", F.greatest("_usage", "_interval"))
     billed = located.join(closed, "_billing", "left_semi")
     summed = billed.groupBy("customer_id", "meter", "_usage", "_billing").agg(
         F.sum("quantity").cast(QTY).alias("quantity"), F.count(F.lit(1)).alias("events"))
