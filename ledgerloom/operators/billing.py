@@ -52,7 +52,7 @@ def billing_calendar(periods: DataFrame) -> DataFrame:
     return cal.select("period", "start", "end", "cutoff", "prev_cutoff", violation.alias("violation"))
 
 
-def _calendar_rows(calendar: DataFrame) -> list:
+def calendar_rows(calendar: DataFrame) -> list:
     """The calendar's rows, after proving it is calendar-sized (it is broadcast to every task
     that locates events)."""
     rows = calendar.select("period", "cutoff", "prev_cutoff").limit(MAX_CALENDAR_ROWS + 1).collect()
@@ -61,9 +61,9 @@ def _calendar_rows(calendar: DataFrame) -> list:
     return rows
 
 
-def last_period(calendar: DataFrame) -> str | None:
-    """The newest calendar period."""
-    return max((r["period"] for r in _calendar_rows(calendar)), default=None)
+def last_period(calendar: DataFrame, rows: list | None = None) -> str | None:
+    """The newest calendar period (from ``rows`` of :func:`calendar_rows` when given)."""
+    return max((r["period"] for r in (rows if rows is not None else calendar_rows(calendar))), default=None)
 
 
 def arrival_intervals(calendar: DataFrame) -> DataFrame:
@@ -77,7 +77,7 @@ def arrival_intervals(calendar: DataFrame) -> DataFrame:
             .withColumn("_key", F.explode(keys)))
 
 
-def billed_usage(events: DataFrame, calendar: DataFrame) -> DataFrame:
+def billed_usage(events: DataFrame, calendar: DataFrame, rows: list | None = None) -> DataFrame:
     """``customer_id, meter, usage_period, period, quantity, events``: every event with a
     closed billing period, summed per (customer, meter, usage month, billing period).
 
@@ -87,7 +87,7 @@ def billed_usage(events: DataFrame, calendar: DataFrame) -> DataFrame:
     and interval month is the billing period. Month text is formatted once per aggregated
     group. The aggregate is partial on the map side, so a customer holding a third of all
     events still ships one row per cell and task."""
-    rows = _calendar_rows(calendar)
+    rows = rows if rows is not None else calendar_rows(calendar)
     firsts = [r["cutoff"] for r in rows if r["prev_cutoff"] is None]
     if not firsts:
         return events.sparkSession.createDataFrame(

@@ -32,9 +32,10 @@ def _close(events: DataFrame, periods: DataFrame, versions_for, name: str,
     spark = events.sparkSession
     scratch = run_folder(spark, name)
     calendar = billing.billing_calendar(periods)
-    months = billing.plan_months(versions_for(calendar), billing.last_period(calendar))
+    rows = billing.calendar_rows(calendar)
+    months = billing.plan_months(versions_for(calendar), billing.last_period(calendar, rows))
     if billed is None:
-        billed = materialize(billing.billed_usage(events, calendar), scratch, "billed")
+        billed = materialize(billing.billed_usage(events, calendar, rows), scratch, "billed")
     lines = materialize(billing.invoice_lines(billed, months), scratch, "lines")
     return lines, billing.invoices(lines)
 

@@ -109,10 +109,11 @@ class Close:
         scratch = run_folder(t.spark, "close")
         self.calendar = billing.billing_calendar(t.billing_periods)
         plans = price_plans if price_plans is not None else t.price_plans
+        rows = billing.calendar_rows(self.calendar)
         self.versions = pricing.plan_versions(plans)
-        self.months = billing.plan_months(self.versions, billing.last_period(self.calendar))
+        self.months = billing.plan_months(self.versions, billing.last_period(self.calendar, rows))
         log = events if events is not None else t.usage_events
-        self.billed = materialize(billing.billed_usage(log, self.calendar), scratch, "billed")
+        self.billed = materialize(billing.billed_usage(log, self.calendar, rows), scratch, "billed")
         self.lines = materialize(billing.invoice_lines(self.billed, self.months), scratch, "lines")
         self.invoices = billing.invoices(self.lines)
 
