@@ -397,9 +397,10 @@ def sync_delta(spark: SparkSession, folder: str) -> DataFrame:
 def export_bulk_csv(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     _, records = _expected(t)
-    delta_path = join_path(run_folder(spark, "export"), "delta")
+    run = run_folder(spark, "export")
+    delta_path = join_path(run, "delta")
     crm.sync_delta(records, t.sync_log).write.parquet(delta_path)
-    return sync_job.export_bulk_csv(spark.read.parquet(delta_path), join_path(delta_path, "..", "bulk"))
+    return sync_job.export_bulk_csv(spark.read.parquet(delta_path), join_path(run, "bulk"))
 
 
 def upsert_by_external_id(spark: SparkSession, folder: str) -> DataFrame:
@@ -521,7 +522,8 @@ def month_end_cycle(spark: SparkSession, folder: str) -> DataFrame:
     calendar = billing.billing_calendar(t.billing_periods)
     periods = [r["period"] for r in calendar.select("period").orderBy("period").collect()]
     newest = periods[-1]
-    ledger = ledger_job.Ledger(spark, join_path(run_folder(spark, "month-end"), "ledger"))
+    run = run_folder(spark, "month-end")
+    ledger = ledger_job.Ledger(spark, join_path(run, "ledger"))
     billed = None
     if len(periods) > 1:
         billed = ledger_job.close_periods(spark, t.usage_events, t.price_plans, t.billing_periods, ledger,
@@ -530,10 +532,10 @@ def month_end_cycle(spark: SparkSession, folder: str) -> DataFrame:
                              billed=billed)
     invoices, lines = ledger.invoices(), ledger.lines()
     result = sync_job.crm_sync(spark, invoices, lines, t.sync_log, t.crm_records, SYNC_NOW,
-                               join_path(ledger.root, "..", "sync"))
+                               join_path(run, "sync"))
     merged = spark.read.parquet(result.snapshot_path)
     drift = crm.drift_summary(crm.reconcile(crm.expected_records(invoices, lines), merged))
-    history = join_path(ledger.root, "..", "reconciliation_runs")
+    history = join_path(run, "reconciliation_runs")
     sync_job.append_reconciliation_run(spark, drift, newest, SYNC_NOW, history)
     d = spark.read.parquet(history).orderBy(F.col("id").desc()).first()
     c = invoices.filter(F.col("period") == newest).agg(
