@@ -1,0 +1,50 @@
+"""A blocked Bloom filter made and probed by SQL expressions.
+
+Each key sets four bits within one 64-bit block, so a probe reads a single number. The blocks are
+one array value, which Spark sends along with the tasks that probe it.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from ledgerloom.session import materialize
+
+KEYS_PER_BLOCK = 2
+#: The filter never has more blocks (2 MB). Longer lists let more false hits through, which the
+#: exact join after the filter removes.
+MAX_BLOCKS = 2**18
+
+
+def _bits(code: Column) -> Column:
+    """Four bits of a block, taken from separate parts of a 64-bit hash."""
+    def one(part: int) -> Column:
+        return F.call_function("shiftleft", F.lit(1).cast("bigint"), F.shiftrightunsigned(code, part).bitwiseAND(63).cast("int"))
+
+    return one(40).bitwiseOR(one(46)).bitwiseOR(one(52)).bitwiseOR(one(58))
+
+
+@dataclass(frozen=True)
+class BlockedBloom:
+    blocks: int
+    table: DataFrame
+
+    def may_hold(self, code: Column) -> Column:
+        """Whether the hash may be among the keys; never false for one that is."""
+        bits = _bits(code)
+        block = F.get(self.table.scalar(), F.pmod(code, F.lit(self.blocks)).cast("int"))
+        return block.bitwiseAND(bits) == bits
+
+
+def build(keys: DataFrame, code: str, folder: str, name: str = "bloom") -> BlockedBloom:
+    """A filter of the 64-bit hashes in column ``code``; an empty list gives a filter that holds none."""
+    wanted = keys.count() // KEYS_PER_BLOCK + 1
+    blocks = min(MAX_BLOCKS, 1 << (wanted - 1).bit_length())
+    filled = keys.groupBy(F.pmod(code, F.lit(blocks)).alias("block")).agg(F.bit_or(_bits(F.col(code))).alias("bits"))
+    empty = keys.sparkSession.range(blocks).select(F.col("id").alias("block"), F.lit(0).cast("bigint").alias("bits"))
+    whole = (filled.unionByName(empty).groupBy("block").agg(F.bit_or("bits").alias("bits"))
+             .agg(F.sort_array(F.collect_list(F.struct("block", "bits"))).alias("all")))
+    return BlockedBloom(blocks, materialize(whole.select(F.col("all.bits").alias("bits")), folder, name))
