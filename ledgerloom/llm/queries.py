@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm import byte_bpe, decontamination, line_dedup, quality, simhash
+from ledgerloom.llm import byte_bpe, chat_format, decontamination, html_text, language_id, line_dedup, quality, simhash, toxicity
 from ledgerloom.llm.byte_bpe import default_rank_file
 from ledgerloom.llm.tables import read_text_table
 
@@ -41,3 +41,30 @@ def byte_bpe_digests(spark: SparkSession, folder: str, rank_file: str | None = N
         "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Which language is each document in?"""
+    documents = read_text_table(spark, folder, "documents")
+    return language_id.predict_languages(documents, language_id.learn(documents))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely is each document toxic?"""
+    return toxicity.score_toxicity(read_text_table(spark, folder, "documents"), read_text_table(spark, folder, "labels"))
+
+
+def chat_digests(conversations: DataFrame) -> DataFrame:
+    """Format conversations of plain texts and read them back: turns and learned text, as digests."""
+    messages = conversations.select("conv_id", "turn", "role", chat_format.text_part("text").alias("parts"))
+    chats = chat_format.format_conversations(messages).withColumn("learned", chat_format.read_learned("formatted", "loss_mask"))
+    told = F.array_join(F.transform(chat_format.read_turns("formatted"), lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return chats.select(
+        "conv_id", "n_turns", F.sha2(told.cast("binary"), 256).alias("turns_sha256"),
+        F.char_length("learned").cast("bigint").alias("loss_chars"), F.sha2(F.col("learned").cast("binary"), 256).alias("loss_sha256"),
+        F.char_length("formatted").cast("bigint").alias("formatted_chars"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """What does the article on each web page say?"""
+    return html_text.extract_text(read_text_table(spark, folder, "pages"))

@@ -29,6 +29,11 @@ def read_text_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return df.select(*[F.col(c).cast(t).alias(c) for c, t in TYPES[name].items()])
 
 
+def fold(doc_id: str = "doc_id") -> F.Column:
+    """Which fifth (0 to 4) a document is in, by its id; 1 for a null id."""
+    return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5, F.lit(1))
+
+
 def held_out(doc_id: str = "doc_id") -> F.Column:
-    """Whether a document is kept out of all training: a fifth of them, chosen by id."""
-    return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0, F.lit(False))
+    """Whether a document is kept out of all training: the fifth number 0."""
+    return fold(doc_id) == 0
