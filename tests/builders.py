@@ -21,12 +21,12 @@ SUBMITTED = dt.datetime(2020, 1, 1, tzinfo=UTC)
 
 
 def default_plans(spark, extra=()):
-    """Graduated api_calls (to 1,000 at $0.10, to 10,000 at $0.08, then $0.05) and flat
-    gb_stored at $0.023 with a $50.00 minimum, both effective 2020-01-01."""
+    """Graduated api_calls (to 400 at $0.15, to 6,000 at $0.06, then $0.02) and flat
+    gb_stored at $0.031 with a $27.00 minimum, both effective 2020-01-01."""
     rows = [
         (1, "api_calls", "graduated", None,
-         [("1000", "0.10"), ("10000", "0.08"), (None, "0.05")], 0, EPOCH, SUBMITTED),
-        (2, "gb_stored", "flat", "0.023", None, 5000, EPOCH, SUBMITTED),
+         [("400", "0.15"), ("6000", "0.06"), (None, "0.02")], 0, EPOCH, SUBMITTED),
+        (2, "gb_stored", "flat", "0.031", None, 2700, EPOCH, SUBMITTED),
         *extra,
     ]
     return spark.createDataFrame(rows, PLAN_SCHEMA)

@@ -57,7 +57,7 @@ def test_payload_hash_matches_python_json(spark):
         assert r["payload"] == text
         assert r["payload_hash"] == hashlib.sha256(text.encode()).hexdigest()
     invoice = [r for r in rows if r["entity"] == crm.INVOICE and r["external_id"] == "inv_2026-08_cust_2"][0]
-    assert (invoice["total"], invoice["status"]) == ("50.00", "Finalized")
+    assert (invoice["total"], invoice["status"]) == ("27.00", "Finalized")
 
 
 def test_orphan_fails_alone_and_retry_sends_only_failures(spark):
@@ -98,7 +98,7 @@ def test_tamper_drift_repair(spark):
     assert states["cust_1:api_calls:2026-08"] == ("clean", [])
     drift = crm.drift_summary(reconciled).first()
     assert (drift["drift"], drift["mismatched"], drift["missing"]) == (1, 1, 0)
-    assert drift["ledger_total_cents"] - drift["crm_total_cents"] == 5000 - 100
+    assert drift["ledger_total_cents"] - drift["crm_total_cents"] == 2700 - 100
     repaired = crm.repair_sync_log(log, reconciled)
     resend = crm.sync_delta(recs, repaired)
     assert [r["external_id"] for r in resend.collect()] == ["inv_2026-08_cust_2"]

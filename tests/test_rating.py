@@ -15,73 +15,61 @@ def priced(spark, plans, rows):
     return pricing.attach_plans(cells(spark, rows), pricing.plan_versions(plans), "inner")
 
 
-def totals(df):
-    return {r["quantity"]: r["total"] for r in df.collect()}
+def test_graduated_charge_around_each_bound(spark):
+    charged = {
+        "0": 0, "0.5": 8,                       # 7.5 cents, rounded up
+        "400": 6000, "400.000001": 6000,        # the part above the bound is worth nothing yet
+        "6000": 39600, "6001.25": 39603, "7777": 43154,
+    }
+    rated = rating.with_rating(priced(spark, default_plans(spark), [("nova", "api_calls", "2026-05", q) for q in charged]))
+    assert {r["quantity"]: r["rated_cents"] for r in rated.collect()} == {Decimal(q): cents for q, cents in charged.items()}
 
 
-def test_tier_edges(spark):
-    quantities = ["0", "1", "999", "1000", "1000.000001", "1001", "9999", "10000", "10001", "12345.5"]
-    expected = [0, 10, 9990, 10000, 10000, 10008, 81992, 82000, 82005, 93728]
-    rated = rating.with_rating(priced(spark, default_plans(spark), [("c", "api_calls", "2026-08", q) for q in quantities]))
-    got = {str(r["quantity"].normalize()): r["rated_cents"] for r in rated.collect()}
-    assert [got[str(Decimal(q).normalize())] for q in quantities] == expected
+def test_graduated_lines_and_their_parts(spark):
+    one = priced(spark, default_plans(spark), [("nova", "api_calls", "2026-05", "6000.5")])
+    parts = [r["part"] for r in rating.tier_split(one).orderBy("tier_no").collect()]
+    assert parts == [Decimal("400"), Decimal("5600"), Decimal("0.5")]
+    assert [r["amount_cents"] for r in rating.rate_graduated(one).orderBy("tier_no").collect()] == [6000, 33600, 1]
 
 
-def test_tier_split_parts_sum_to_quantity(spark):
-    split = rating.tier_split(priced(spark, default_plans(spark), [("c", "api_calls", "2026-08", "10000.5")]))
-    parts = [r["part"] for r in split.orderBy("tier_no").collect()]
-    assert parts == [Decimal("1000"), Decimal("9000"), Decimal("0.5")]
-
-
-def test_flat_line_and_no_line_at_zero(spark):
-    rows = [("c", "gb_stored", "2026-08", "1500.5"), ("d", "gb_stored", "2026-08", "0")]
+def test_flat_usage_has_one_line_and_none_at_zero(spark):
+    rows = [("nova", "gb_stored", "2026-05", "842.5"), ("idle", "gb_stored", "2026-05", "0")]
     lines = rating.rate_flat(priced(spark, default_plans(spark), rows)).collect()
-    assert [(r["customer_id"], r["amount_cents"], r["description"]) for r in lines] == [("c", 3451, "gb_stored: flat")]
-
-
-def _flat(spark, price):
-    return spark.createDataFrame([(9, "unit", "flat", price, None, 0, EPOCH, SUBMITTED)], default_plans(spark).schema)
-
-
-def test_half_up_once(spark):
-    # line amounts of $0.005, $0.015, $0.025 and $0.0049999
-    for qty, price, cents in [("1", "0.005", 1), ("1", "0.015", 2), ("1", "0.025", 3), ("0.049999", "0.1", 0)]:
-        line = rating.rate_flat(priced(spark, _flat(spark, price), [("c", "unit", "2026-08", qty)])).collect()
-        assert line[0]["amount_cents"] == cents, price
+    assert [(r["customer_id"], r["amount_cents"], r["description"]) for r in lines] == [("nova", 2612, "gb_stored: flat")]
 
 
-def test_no_double_rounding(spark):
-    line = rating.rate_flat(priced(spark, _flat(spark, "0.000001"), [("c", "unit", "2026-08", "4999.999999")])).collect()
-    assert line[0]["amount_cents"] == 0
-
-
-def test_each_tier_line_rounds_on_its_own(spark):
+def test_amounts_round_half_up_from_the_full_product(spark):
     plans = spark.createDataFrame(
-        [(9, "unit", "graduated", None, [("1", "0.005"), (None, "0.005")], 0, EPOCH, SUBMITTED)],
+        [(k, f"m{k}", "flat", price, None, 0, EPOCH, SUBMITTED) for k, price in enumerate(["0.0015", "0.005", "0.13", "0.000003"])],
         default_plans(spark).schema)
-    lines = rating.rate_usage(priced(spark, plans, [("c", "unit", "2026-08", "2")])).orderBy("line_no").collect()
-    assert [r["amount_cents"] for r in lines] == [1, 1]
-
-
-def test_minimum_commit(spark):
-    plans = spark.createDataFrame(
-        [(1, "api_calls", "graduated", None, [("1000", "0.10"), ("10000", "0.08"), (None, "0.05")], 50000,
-          EPOCH, SUBMITTED)], default_plans(spark).schema)
-    rows = [("a", "api_calls", "2026-08", "1000"), ("b", "api_calls", "2026-08", "10000"), ("z", "api_calls", "2026-08", "0")]
-    usage = rating.rate_usage(priced(spark, plans, rows))
-    total = {r["customer_id"]: r["t"] for r in usage.groupBy("customer_id").agg(F.sum("amount_cents").alias("t")).collect()}
-    assert total == {"a": 50000, "b": 82000, "z": 50000}
-    short = {r["customer_id"]: r["shortfall_cents"] for r in rating.minimum_commit(priced(spark, plans, rows)).collect()}
-    assert short == {"a": 40000, "z": 50000}
-    last = usage.filter("customer_id = 'a'").orderBy(F.col("line_no").desc()).first()
-    assert (last["kind"], last["quantity"], last["unit_price"]) == ("minimum", Decimal("1"), Decimal("400"))
-
-
-def test_charge_is_zero_without_usage(spark):
-    rows = [("c", "gb_stored", "2026-08", "0"), ("d", "gb_stored", "2026-08", "1")]
-    charged = {r["customer_id"]: r["charge_cents"] for r in rating.charge_usage(
-        pricing.attach_plans(cells(spark, rows), pricing.plan_versions(default_plans(spark)), "left")).collect()}
-    assert charged == {"c": 0, "d": 5000}
+    rows = [("nova", "m0", "2026-05", "3"), ("nova", "m1", "2026-05", "7"), ("nova", "m2", "2026-05", "0.5"),
+            ("nova", "m3", "2026-05", "1666.666666")]  # 0.45, 3.5, 6.5 and 0.4999999998 cents
+    assert {r["meter"]: r["amount_cents"] for r in rating.rate_flat(priced(spark, plans, rows)).collect()} == {
+        "m0": 0, "m1": 4, "m2": 7, "m3": 0}
+
+
+def test_every_tier_line_is_rounded_by_itself(spark):
+    plans = spark.createDataFrame([(9, "unit", "graduated", None, [("3", "0.0018"), (None, "0.0018")], 0, EPOCH, SUBMITTED)],
+                                  default_plans(spark).schema)
+    lines = rating.rate_usage(priced(spark, plans, [("nova", "unit", "2026-05", "6")])).collect()
+    assert sorted(r["amount_cents"] for r in lines) == [1, 1]
+
+
+def test_minimum_tops_up_small_months_only(spark):
+    plans = spark.createDataFrame([(4, "scans", "flat", "0.25", None, 9000, EPOCH, SUBMITTED)], default_plans(spark).schema)
+    cells_of = priced(spark, plans, [("low", "scans", "2026-05", "240"), ("high", "scans", "2026-05", "361"), ("idle", "scans", "2026-05", "0")])
+    usage = rating.rate_usage(cells_of)
+    assert {r["customer_id"]: r["t"] for r in usage.groupBy("customer_id").agg(F.sum("amount_cents").alias("t")).collect()} == {
+        "low": 9000, "high": 9025, "idle": 9000}
+    assert {r["customer_id"]: r["shortfall_cents"] for r in rating.minimum_commit(cells_of).collect()} == {"low": 3000, "idle": 9000}
+    added = usage.where("kind = 'minimum' and customer_id = 'low'").first()
+    assert (added["quantity"], added["unit_price"]) == (1, 30)
+
+
+def test_a_charge_needs_usage(spark):
+    rows = [("idle", "gb_stored", "2026-05", "0"), ("nova", "gb_stored", "2026-05", "2")]
+    found = rating.charge_usage(pricing.attach_plans(cells(spark, rows), pricing.plan_versions(default_plans(spark)), "left"))
+    assert {r["customer_id"]: r["charge_cents"] for r in found.collect()} == {"idle": 0, "nova": 2700}
 
 
 def _brute_force(quantity: Decimal, tiers: list[tuple[Decimal | None, Decimal]], minimum: int) -> int:
