@@ -80,6 +80,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """The folders directly under ``path``, none if it doesn't exist."""
+    if not path_exists(spark, path):
+        return []
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    found = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(hpath)
+    return sorted(f.getPath().toString() for f in found if f.isDirectory())
+
+
 def materialize(df, folder: str, name: str):
     """Write ``df`` as Parquet under ``folder`` and read it back: an intermediate table that
     several branches of a job read, computed once, with its lineage cut. The folder lives

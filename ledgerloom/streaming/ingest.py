@@ -3,7 +3,8 @@
 The request table is read as a file stream; each micro-batch runs the batch ingest against
 the whole log (stored table plus everything appended), so state lives in tables, not in a
 watermark-bounded state store: nothing is dropped for lateness and an id is never forgotten.
-A micro-batch replayed after a restart finds its events already appended and adds nothing.
+A micro-batch replayed after a stop leaves its own earlier output out of the log that it compares
+with, and replaces it by the same rows.
 """
 
 from __future__ import annotations
@@ -32,8 +33,9 @@ def stream_ingest(spark: SparkSession, folder: str, file_glob: str, stored: Data
     """Start the ingest stream and return the query handle (``availableNow`` trigger: drain
     what is there, then stop)."""
     def apply(batch: DataFrame, batch_id: int) -> None:
-        fresh = ingest.new_events(batch, event_ids(spark, stored, appended_path))
-        fresh.write.mode("overwrite").parquet(join_path(appended_path, f"batch-{batch_id:012d}"))
+        own = f"batch-{batch_id:012d}"
+        fresh = ingest.new_events(batch, event_ids(spark, stored, appended_path, but=own))
+        fresh.write.mode("overwrite").parquet(join_path(appended_path, own))
 
     return (request_stream(spark, folder, file_glob, files_per_batch).writeStream
             .foreachBatch(apply).option("checkpointLocation", checkpoint)
