@@ -23,9 +23,6 @@ from pyspark.sql import functions as F
 from ledgerloom.operators.pricing import version_months
 from ledgerloom.operators.rating import QTY, cell_lines, charge, with_rating
 
-#: Calendars are one row per closed month; anything larger is not a calendar.
-MAX_CALENDAR_ROWS = 100_000
-
 _PERIOD_SHAPE = r"^[0-9]{4}-(0[1-9]|1[0-2])\z"
 
 
@@ -53,12 +50,8 @@ def billing_calendar(periods: DataFrame) -> DataFrame:
 
 
 def calendar_rows(calendar: DataFrame) -> list:
-    """The calendar's rows, after proving it is calendar-sized (it is broadcast to every task
-    that locates events)."""
-    rows = calendar.select("period", "cutoff", "prev_cutoff").limit(MAX_CALENDAR_ROWS + 1).collect()
-    if len(rows) > MAX_CALENDAR_ROWS:
-        raise ValueError(f"billing calendar has over {MAX_CALENDAR_ROWS} rows; expected one per closed month")
-    return rows
+    """The calendar's rows, one per closed month."""
+    return calendar.select("period", "cutoff", "prev_cutoff").collect()
 
 
 def last_period(calendar: DataFrame, rows: list | None = None) -> str | None:

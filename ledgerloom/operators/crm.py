@@ -142,17 +142,24 @@ def upsert_by_external_id(snapshot: DataFrame, records: DataFrame, now: dt.datet
     return outcomes.select("entity", "external_id", "outcome", "sf_id", "error"), merged
 
 
-def bulk_outcomes(sent: DataFrame, successes: DataFrame, failures: DataFrame) -> DataFrame:
-    """Join bulk result files back to what was sent, by (entity, external_id): a failure
-    overrides a success, and a record in neither file was not processed."""
-    ok = successes.select("entity", "external_id", F.col("sf__Id").alias("_ok_id")).dropDuplicates(["entity", "external_id"])
-    bad = failures.select("entity", "external_id", F.col("sf__Error").alias("_error")).dropDuplicates(["entity", "external_id"])
-    joined = sent.join(ok, ["entity", "external_id"], "left").join(bad, ["entity", "external_id"], "left")
-    outcome = (F.when(F.col("_error").isNotNull(), F.lit("failed"))
-               .when(F.col("_ok_id").isNotNull(), F.lit("ok")).otherwise(F.lit("not processed")))
-    return joined.select("entity", "external_id", outcome.alias("outcome"),
-                         F.when(F.col("_error").isNull(), F.col("_ok_id")).alias("sf_id"),
-                         F.coalesce("_error", F.when(F.col("_ok_id").isNull(), F.lit("not processed"))).alias("error"))
+def bulk_outcomes(uploads: DataFrame, results: DataFrame) -> DataFrame:
+    """What became of each uploaded record: ``upload_id, entity, external_id, sf_id, created, success, error``.
+
+    ``results`` has a row per record of a result file (see ``sources.bulk.result_rows``). A failure
+    overrides a success; a record in neither file was not processed. Being listed counts, even with an
+    empty id or error. A record that one file lists twice is judged by its first row there.
+    """
+    keys = ["job_id", "entity", "external_id"]
+    listed = results.groupBy(*keys).agg(*[
+        F.min_by(F.struct("sf_id", "sf_created", "sf_error"), F.when(F.col("result") == kind, F.struct("file_id", "row_no"))).alias(kind)
+        for kind in ("failed", "successful")])
+    failed, ok = F.col("failed").isNotNull(), F.col("successful").isNotNull()
+    return uploads.join(listed, keys, "left").select(
+        "upload_id", "entity", "external_id",
+        F.when(failed, F.col("failed.sf_id")).otherwise(F.col("successful.sf_id")).alias("sf_id"),
+        F.coalesce(~failed & ok & (F.lower("successful.sf_created") == "true"), F.lit(False)).alias("created"),
+        (~failed & ok).alias("success"),
+        F.when(failed, F.col("failed.sf_error")).when(~ok, F.lit("not processed")).alias("error"))
 
 
 def update_sync_log(sync_log: DataFrame, delta: DataFrame, outcomes: DataFrame, now: dt.datetime) -> DataFrame:
@@ -195,7 +202,7 @@ def reconcile(records: DataFrame, snapshot: DataFrame) -> DataFrame:
     joined = records.join(snap, ["entity", "external_id"], "left")
 
     def dec(col: str, places: int) -> Column:
-        return F.bround(F.col(col).try_cast("decimal(38,10)"), places)
+        return F.bround(F.col(col).try_cast("decimal(38,20)"), places)
 
     checks = {
         ACCOUNT: {"name": _differs(F.col("name"), F.col("_crm_name"))},
@@ -227,7 +234,7 @@ def drift_summary(reconciled: DataFrame, by: list[str] | None = None) -> DataFra
     invoice = F.col("entity") == INVOICE
 
     def cents(col: str) -> Column:
-        return (F.bround(F.col(col).try_cast("decimal(38,10)"), 2) * 100).cast("bigint")
+        return (F.bround(F.col(col).try_cast("decimal(38,20)"), 2) * 100).cast("bigint")
 
     grouped = reconciled.groupBy(*by) if by else reconciled.groupBy()
     return grouped.agg(

@@ -114,7 +114,9 @@ def plan_versions(price_plans: DataFrame) -> DataFrame:
 
 def add_plan_versions(price_plans: DataFrame, submitted: DataFrame) -> DataFrame:
     """Append submitted versions whose (meter, effective_from) is not taken yet; an existing
-    version is never edited. Both sides have the ``price_plans`` columns."""
+    version is never edited, and of repeats within the submission the first counts. Both sides have the ``price_plans`` columns."""
+    first = Window.partitionBy("meter", "effective_from").orderBy("created_at", "plan_id")
+    submitted = submitted.withColumn("_nth", F.row_number().over(first)).where("_nth = 1")
     fresh = submitted.join(price_plans.select("meter", "effective_from"), ["meter", "effective_from"], "left_anti")
     return price_plans.unionByName(fresh.select(*price_plans.columns))
 

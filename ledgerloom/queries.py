@@ -20,6 +20,7 @@ from ledgerloom.plans import rerate as rerate_job
 from ledgerloom.plans import rollup as rollup_job
 from ledgerloom.plans import sync as sync_job
 from ledgerloom.session import join_path, materialize, run_folder
+from ledgerloom.sources import bulk
 from ledgerloom.sources import requests as request_source
 from ledgerloom.sources.tables import Tables
 from ledgerloom.streaming import hourly as hourly_stream
@@ -51,12 +52,13 @@ def _plan_months(t: Tables) -> DataFrame:
     """Billing months: the closed periods plus the open month after them."""
     periods = t.billing_periods.select(F.col("period").alias("month"))
     opened = t.spark.createDataFrame([(OPEN_MONTH,)], "month string")
-    return periods.unionByName(opened)
+    return periods.unionByName(opened).distinct()
 
 
 def plans_as_of(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
-    return pricing.plans_as_of(t.price_plans, _plan_months(t), OPEN_MONTH)
+    months = _plan_months(t)
+    return pricing.plans_as_of(t.price_plans, months, months.agg(F.max("month")).first()[0])
 
 
 def unpriced_usage(spark: SparkSession, folder: str) -> DataFrame:
@@ -357,7 +359,8 @@ def stream_hourly_usage(spark: SparkSession, folder: str) -> DataFrame:
     run = run_folder(spark, "stream-hourly")
     root, checkpoint = join_path(run, "table"), join_path(run, "checkpoint")
     for _ in range(2):
-        query = hourly_stream.stream_hourly_usage(spark, folder, "usage_events.parquet", t.usage_events, root, checkpoint)
+        query = hourly_stream.stream_hourly_usage(
+            spark, folder, "usage_events.parquet", lambda: t.usage_events, root, checkpoint)
         query.awaitTermination()
     return hourly_stream.current_table(spark, root)
 
@@ -545,3 +548,9 @@ def month_end_cycle(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(
         [(newest, c["invoices"], c["total_cents"], s["sent"] or 0, s["failed"] or 0, d["checked"], d["drift"])],
         "period string, invoices bigint, total_cents bigint, sent bigint, failed bigint, checked bigint, drift bigint")
+
+
+def bulk_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """What the CRM's result files say about each record that was uploaded."""
+    t = _t(spark, folder)
+    return crm.bulk_outcomes(t.bulk_uploads, bulk.result_rows(t.bulk_results))

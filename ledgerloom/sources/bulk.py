@@ -1,22 +1,44 @@
-"""Read CRM bulk-API result files.
+"""Read the result files of CRM bulk jobs.
 
-A bulk job returns a success CSV (``sf__Id``, ``sf__Created``, then the sent columns) and a
-failure CSV (``sf__Id``, ``sf__Error``, then the sent columns), one pair per CRM object. The
-sent columns include the object's external-id field, which identifies the record.
+A bulk job returns a file of successful and one of failed records, as CSV text: ``sf__Id``, then
+``sf__Created`` or ``sf__Error``, then the sent fields, in any order. The object's external-id field says
+which record a row is about.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.crm import ACCOUNT, ACCOUNT_EXT_ID, INVOICE, INVOICE_EXT_ID, USAGE, USAGE_EXT_ID
 
 EXTERNAL_ID_FIELD = {ACCOUNT: ACCOUNT_EXT_ID, USAGE: USAGE_EXT_ID, INVOICE: INVOICE_EXT_ID}
 
+#: One CSV record: line breaks within quotes belong to it.
+_RECORD = r'(?:[^"\r\n]++|"(?:[^"]++|"")*+")++'
+#: Fields that a record may have, at most.
+MAX_FIELDS = 32
 
-def read_bulk_results(spark: SparkSession, path: str, entity: str) -> DataFrame:
-    """One result CSV folder of ``entity`` as ``entity, external_id`` plus its ``sf__`` columns."""
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
-    extras = [c for c in raw.columns if c.startswith("sf__")]
-    return raw.select(F.lit(entity).alias("entity"), F.col(f"`{EXTERNAL_ID_FIELD[entity]}`").alias("external_id"), *extras)
+
+def result_rows(bulk_results: DataFrame) -> DataFrame:
+    """One row per record of each result file: ``file_id, row_no, job_id, entity, result, external_id,
+    sf_id, sf_created, sf_error``; empty values are null."""
+    schema = ", ".join(f"c{k} string" for k in range(MAX_FIELDS))
+
+    def fields(record: str) -> F.Column:
+        parsed = F.from_csv(record, F.lit(schema), {"quote": '"', "escape": '"', "maxCharsPerColumn": "-1"})
+        return F.array(*[parsed[f"c{k}"] for k in range(MAX_FIELDS)])
+
+    records = F.regexp_extract_all("body", F.lit(_RECORD), F.lit(0))
+    rows = (bulk_results.select("file_id", "job_id", "entity", "result", records.alias("records"))
+            .select("file_id", "job_id", "entity", "result", F.get("records", 0).alias("head"), F.posexplode("records").alias("row_no", "record"))
+            .where("row_no > 0").select("*", fields("head").alias("names"), fields("record").alias("values")))
+
+    def value(name: F.Column) -> F.Column:
+        found = F.get("values", F.array_position("names", name).cast("int") - 1)
+        return F.when(found != "", found)
+
+    id_field = F.create_map(*[F.lit(x) for pair in EXTERNAL_ID_FIELD.items() for x in pair])[F.col("entity")]
+    return rows.select("file_id", "row_no", "job_id", "entity", "result", value(id_field).alias("external_id"),
+                       value(F.lit("sf__Id")).alias("sf_id"), value(F.lit("sf__Created")).alias("sf_created"),
+                       value(F.lit("sf__Error")).alias("sf_error"))

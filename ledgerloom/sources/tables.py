@@ -24,6 +24,8 @@ COLUMNS = {
         "status", "sf_id", "last_modified",
     ],
     "sync_log": ["entity", "external_id", "payload_hash", "status", "sf_id", "error", "synced_at"],
+    "bulk_uploads": ["upload_id", "job_id", "entity", "external_id", "payload", "sent_at"],
+    "bulk_results": ["file_id", "job_id", "entity", "result", "body", "fetched_at"],
 }
 
 #: Types that the billing logic depends on; each column is cast so that a file written with a

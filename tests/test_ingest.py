@@ -5,11 +5,11 @@ from __future__ import annotations
 import json
 from decimal import Decimal
 
-from ledgerloom.operators import ingest
+from ledgerloom.operators import ingest, pricing
 from ledgerloom.plans import ingest as ingest_job
 from ledgerloom.session import run_folder
 from ledgerloom.sources import requests as request_source
-from tests.builders import EVENT_SCHEMA, REQUEST_SCHEMA, at
+from tests.builders import EPOCH, EVENT_SCHEMA, REQUEST_SCHEMA, SUBMITTED, at, default_plans
 
 
 def _event(i, **over):
@@ -121,3 +121,22 @@ def test_more_event_rules(spark):
     reqs = _requests(spark, [batch(ev) for ev, _ in cases.values()])
     got = {r["request_id"]: r["valid"] for r in ingest.validate_request_events(reqs).collect()}
     assert [got[i + 1] for i in range(len(cases))] == [ok for _, ok in cases.values()]
+
+
+def test_quantity_literals_and_short_offsets(spark):
+    # bodies made up for the test
+    quantities = ["1.50", "2.0", "1e3", "-0", '"7.10"', "12345678901234.000001"]
+    items = [f'{{"event_id":"q{k}","customer_id":"nova","meter":"scans","quantity":{q},"occurred_at":"2026-08-01T10:00:00+02"}}'
+             for k, q in enumerate(quantities)]
+    requests = spark.createDataFrame([(1, at(2026, 8, 2), "/v1/events/batch", "c", "json", '{"events":[' + ",".join(items) + "]}")], REQUEST_SCHEMA)
+    found = ingest.checked_events(requests).orderBy("position").collect()
+    assert [r["quantity_text"] for r in found] == [q.strip('"') for q in quantities]
+    assert [r["valid"] for r in found] == [True, True, False, False, True, True]
+    assert found[0]["occurred_at"] == found[4]["occurred_at"] is not None
+
+
+def test_a_submission_adds_each_plan_start_once(spark):
+    plans = default_plans(spark)
+    new = spark.createDataFrame([(k, "scans", "flat", price, None, 0, EPOCH, SUBMITTED) for k, price in [(11, "0.2"), (12, "0.3")]], plans.schema)
+    added = pricing.add_plan_versions(plans, new)
+    assert [r["plan_id"] for r in added.where("meter = 'scans'").collect()] == [11] and added.count() == 3
