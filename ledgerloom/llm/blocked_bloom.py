@@ -34,9 +34,12 @@ class BlockedBloom:
 
     def may_hold(self, code: Column) -> Column:
         """Whether the hash may be among the keys; never false for one that is."""
+        return self.may_hold_in(self.table.scalar(), code)
+
+    def may_hold_in(self, table: Column, code: Column) -> Column:
+        """The same with the filter's value given, for use within a lambda."""
         bits = _bits(code)
-        block = F.get(self.table.scalar(), F.pmod(code, F.lit(self.blocks)).cast("int"))
-        return block.bitwiseAND(bits) == bits
+        return F.get(table, F.pmod(code, F.lit(self.blocks)).cast("int")).bitwiseAND(bits) == bits
 
 
 def build(keys: DataFrame, code: str, folder: str, name: str = "bloom") -> BlockedBloom:
@@ -48,3 +51,14 @@ def build(keys: DataFrame, code: str, folder: str, name: str = "bloom") -> Block
     whole = (filled.unionByName(empty).groupBy("block").agg(F.bit_or("bits").alias("bits"))
              .agg(F.sort_array(F.collect_list(F.struct("block", "bits"))).alias("all")))
     return BlockedBloom(blocks, materialize(whole.select(F.col("all.bits").alias("bits")), folder, name))
+
+
+def without(rows: DataFrame, column: str, listed: DataFrame, folder: str) -> DataFrame:
+    """The rows whose ``column`` isn't in ``listed`` (one column), nulls included.
+
+    Only rows that the filter takes for listed ones are shuffled; all others pass as they are.
+    """
+    listed = materialize(listed.toDF("listed_key").where("listed_key is not null").distinct(), folder, "listed")
+    possible = build(listed.select(F.xxhash64("listed_key").alias("code")), "code", folder).may_hold(F.xxhash64(rows[column]))
+    checked = rows.where(possible).join(listed, rows[column] == listed["listed_key"], "left_anti")
+    return rows.where(~possible).unionByName(checked)

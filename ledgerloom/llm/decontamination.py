@@ -95,5 +95,5 @@ def drop_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Rows without a doc_id can't be named in a decision and stay.
     """
-    leaked = leaks(documents, benchmark).select(F.col("doc_id").alias("leaked_id")).distinct()
-    return documents.join(leaked, documents["doc_id"] == leaked["leaked_id"], "left_anti")
+    return blocked_bloom.without(documents, "doc_id", leaks(documents, benchmark).select("doc_id"),
+                                 run_folder(documents.sparkSession, "decontamination"))

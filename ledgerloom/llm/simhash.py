@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
+from ledgerloom.llm.blocked_bloom import without
 from ledgerloom.llm.components import components
 from ledgerloom.session import materialize, run_folder
 
@@ -145,14 +146,8 @@ def near_duplicates(documents: DataFrame, words: int = SHINGLE_WORDS, radius: in
 def drop_near_duplicates(documents: DataFrame, words: int = SHINGLE_WORDS, radius: int = MAX_BITS) -> DataFrame:
     """One document of each group, the one with the smallest doc_id, with all its columns.
 
-    Rows that repeat a doc_id are one document, of which one row stays. Rows without a doc_id
+    Rows that repeat a doc_id are rows of one document and stay or go together. Rows without a doc_id
     can't be named in a decision and stay.
     """
-    groups = near_duplicates(documents, words, radius).where("doc_id is not null").groupBy("doc_id").agg(
-        F.min("component_id").alias("component_id"), F.count("*").alias("copies"))
-    groups = materialize(groups, run_folder(documents.sparkSession, "simhash"), "groups")
-    dropped = groups.where("component_id < doc_id or copies > 1").select(F.col("doc_id").alias("dropped_id"))
-    repeated = groups.where("component_id = doc_id and copies > 1").select(F.col("doc_id").alias("dropped_id"))
-    once = documents.join(dropped, documents["doc_id"] == dropped["dropped_id"], "left_anti")
-    again = documents.join(repeated, documents["doc_id"] == repeated["dropped_id"], "left_semi")
-    return once.unionByName(again.dropDuplicates(["doc_id"]))
+    dropped = near_duplicates(documents, words, radius).where("component_id < doc_id").select("doc_id")
+    return without(documents, "doc_id", dropped, run_folder(documents.sparkSession, "simhash"))
