@@ -18,5 +18,15 @@ def six_places(value: Column) -> Column:
     return value.cast("decimal(38,6)").cast("string")
 
 
+def ascii_json(text: Column) -> Column:
+    """JSON text with every character outside ASCII as an escape, as in ``\\u00e9``; characters
+    beyond the first 65,536 become two escapes."""
+    def escaped(c: Column) -> Column:
+        units = F.lower(F.hex(F.encode(c, "UTF-16BE")))
+        return F.when(c > "\x7e", F.regexp_replace(units, "(.{4})", r"\\u$1")).otherwise(c)
+
+    return F.when(text.rlike(r"[^\x00-\x7e]"), F.array_join(F.transform(F.split(text, ""), escaped), "")).otherwise(text)
+
+
 def sha256_hex(text: Column) -> Column:
     return F.sha2(text, 256)

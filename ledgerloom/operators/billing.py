@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.text import ascii_json
 from ledgerloom.operators.pricing import version_months
 from ledgerloom.operators.rating import QTY, cell_lines, charge, with_rating
 
@@ -70,35 +71,77 @@ def arrival_intervals(calendar: DataFrame) -> DataFrame:
             .withColumn("_key", F.explode(keys)))
 
 
-def billed_usage(events: DataFrame, calendar: DataFrame, rows: list | None = None) -> DataFrame:
-    """``customer_id, meter, usage_period, period, quantity, events``: every event with a
-    closed billing period, summed per (customer, meter, usage month, billing period).
+def with_billing_month(events: DataFrame, calendar: DataFrame, rows: list | None = None) -> DataFrame:
+    """Events with ``_usage``, the month they occurred in, and ``_billing``, the month whose close
+    bills them (null while none has), both as the month's first instant.
 
     Per event only timestamp arithmetic and one broadcast hash probe run: its arrival month
     (arrivals before the first cutoff's month count as that month) finds the one or two
     intervals touching that month, the bounds pick the interval, and the later of usage month
-    and interval month is the billing period. Month text is formatted once per aggregated
-    group. The aggregate is partial on the map side, so a customer holding a third of all
-    events still ships one row per cell and task."""
+    and interval month is the billing period, if that one is closed."""
     rows = rows if rows is not None else calendar_rows(calendar)
+    events = events.withColumn("_usage", F.date_trunc("month", "occurred_at"))
     firsts = [r["cutoff"] for r in rows if r["prev_cutoff"] is None]
     if not firsts:
-        return events.sparkSession.createDataFrame(
-            [], "customer_id string, meter string, usage_period string, period string, quantity decimal(30,6), events bigint")
+        return events.withColumn("_billing", F.lit(None).cast("timestamp"))
     floor = F.date_trunc("month", F.lit(min(firsts)).cast("timestamp"))
     intervals = F.broadcast(arrival_intervals(calendar))
     closed = F.broadcast(calendar.select(F.col("start").cast("timestamp").alias("_billing")))
-    ev = events.select("customer_id", "meter", "quantity", "received_at",
-                       F.date_trunc("month", "occurred_at").alias("_usage"),
-                       F.greatest(F.date_trunc("month", "received_at"), floor).alias("_key"))
-    within = (F.col("received_at") <= F.col("cutoff")) & (
+    within = (F.greatest(F.date_trunc("month", "received_at"), floor) == F.col("_key")) & (
+        F.col("received_at") <= F.col("cutoff")) & (
         F.col("prev_cutoff").isNull() | (F.col("received_at") > F.col("prev_cutoff")))
-    located = ev.join(intervals, "_key").filter(within).withColumn("_billing", F.greatest("_usage", "_interval"))
-    billed = located.join(closed, "_billing", "left_semi")
+    due = F.when(F.col("_interval").isNotNull(), F.greatest("_usage", "_interval"))
+    return events.join(intervals, within, "left").join(closed, due == F.col("_billing"), "left").select(*events.columns, "_billing")
+
+
+def _month(start: str) -> Column:
+    return F.date_format(start, "yyyy-MM")
+
+
+def billed_usage(events: DataFrame, calendar: DataFrame, rows: list | None = None) -> DataFrame:
+    """``customer_id, meter, usage_period, period, quantity, events``: every event with a
+    closed billing period, summed per (customer, meter, usage month, billing period).
+
+    Month text is formatted once per aggregated group. The aggregate is partial on the map
+    side, so a customer holding a third of all events still ships one row per cell and task."""
+    billed = with_billing_month(events, calendar, rows).where(F.col("_billing").isNotNull())
     summed = billed.groupBy("customer_id", "meter", "_usage", "_billing").agg(
         F.sum("quantity").cast(QTY).alias("quantity"), F.count(F.lit(1)).alias("events"))
-    return summed.select("customer_id", "meter", F.date_format("_usage", "yyyy-MM").alias("usage_period"),
-                         F.date_format("_billing", "yyyy-MM").alias("period"), "quantity", "events")
+    return summed.select("customer_id", "meter", _month("_usage").alias("usage_period"), _month("_billing").alias("period"),
+                         "quantity", "events")
+
+
+def trace_billed_events(events: DataFrame, calendar: DataFrame, lines: DataFrame, rows: list | None = None) -> DataFrame:
+    """Each event with the close that billed it (``billed_period``, ``kind``; null while none has)
+    and the invoice that has a line for its meter and usage month, if there is one."""
+    located = with_billing_month(events, calendar, rows).select(
+        "event_id", "customer_id", "meter", _month("_usage").alias("usage_period"), "quantity", _month("_billing").alias("billed_period"))
+    kind = F.when(F.col("billed_period") == F.col("usage_period"), F.lit("usage")).when(F.col("billed_period").isNotNull(), F.lit("adjustment"))
+    cell = ["customer_id", "meter", "usage_period", "billed_period"]
+    charged = lines.withColumnRenamed("period", "billed_period").select(*cell, "invoice_id").distinct()
+    return located.withColumn("kind", kind).join(charged, cell, "left").select(
+        "event_id", "customer_id", "meter", "usage_period", "quantity", "billed_period", "kind", "invoice_id")
+
+
+def without_usage(billed: DataFrame, removed: DataFrame) -> DataFrame:
+    """Billed cells as if the events summed in ``removed`` (cells of the same kind) had never arrived."""
+    cell = ["customer_id", "meter", "usage_period", "period"]
+    less = removed.select(*cell, F.col("quantity").alias("_quantity"), F.col("events").alias("_events"))
+    return billed.join(less, cell, "left").select(
+        *cell, (F.col("quantity") - F.coalesce("_quantity", F.lit(0))).cast(QTY).alias("quantity"),
+        (F.col("events") - F.coalesce("_events", F.lit(0))).alias("events")).where("events > 0")
+
+
+def overcharges(billed: DataFrame, corrected: DataFrame, repeats: DataFrame) -> DataFrame:
+    """Per invoice id in ``billed`` or ``corrected``: both totals, their difference, and how many
+    repeated events (summed in the cells ``repeats``) its period billed to the customer."""
+    ids = ["id", "customer_id", "period"]
+    old = billed.select(*ids, F.col("total_cents").alias("billed_cents"))
+    new = corrected.select(*ids, F.col("total_cents").alias("corrected_cents"))
+    counted = repeats.groupBy("customer_id", "period").agg(F.sum("events").alias("repeats"))
+    both = old.join(new, ids, "full_outer").join(counted, ["customer_id", "period"], "left").fillna(0)
+    return both.select(*ids, "billed_cents", "corrected_cents",
+                       (F.col("billed_cents") - F.col("corrected_cents")).alias("overcharge_cents"), "repeats")
 
 
 def period_usage(billed: DataFrame) -> DataFrame:
@@ -195,21 +238,40 @@ def _document_line() -> Column:
         F.col("usage_period").alias("usage_period"))
 
 
-def invoices(lines: DataFrame) -> DataFrame:
-    """One row per invoice: totals, line count and the canonical JSON with its SHA-256.
+def _document(customer: Column, invoice: Column, lines: Column, period: Column, total: Column) -> Column:
+    """The canonical JSON of an invoice. Keys are sorted at every level, decimals are six-place
+    strings, null is written ``null``, there is no white space, and the text is ASCII."""
+    document = F.struct(F.lit("USD").alias("currency"), customer.alias("customer_id"), invoice.alias("id"), lines.alias("lines"),
+                        period.alias("period"), total.alias("total_cents"))
+    return ascii_json(F.to_json(document, {"ignoreNullFields": "false"}))
+
+
+def audit_hashes(invoice_table: DataFrame, lines: DataFrame) -> DataFrame:
+    """Invoices whose stored hash isn't that of the document built from their stored lines:
+    ``id, period, stored_hash, actual_hash``.
 
-    Keys are sorted at every level, decimals are six-place strings, null is written ``null``
-    and there is no white space. An invoice's lines are bounded by its meters, tiers and late
+    Lines are taken in the order of their numbers and numbered afresh; the total is their sum. An
+    invoice without lines has an empty document."""
+    by_invoice = lines.groupBy(F.col("invoice_id").alias("id")).agg(
+        F.sum("amount_cents").alias("_total"),
+        F.array_sort(F.collect_list(F.struct(F.col("line_no").alias("k"), _document_line().alias("v")))).alias("_doc"))
+    numbered = F.transform("_doc", lambda x, at: x["v"].withField("line_no", at + 1))
+    rebuilt = invoice_table.join(by_invoice, "id", "left").select(
+        "id", "customer_id", "period", F.col("content_hash").alias("stored_hash"),
+        F.coalesce(numbered, F.array()).alias("_lines"), F.coalesce("_total", F.lit(0)).alias("_total"))
+    document = _document(F.col("customer_id"), F.col("id"), F.col("_lines"), F.col("period"), F.col("_total"))
+    return rebuilt.select("id", "period", "stored_hash", F.sha2(document, 256).alias("actual_hash")).where(
+        ~F.col("stored_hash").eqNullSafe(F.col("actual_hash")))
+
+
+def invoices(lines: DataFrame) -> DataFrame:
+    """One row per invoice: totals, line count and the canonical JSON with its SHA-256. An invoice's lines are bounded by its meters, tiers and late
     months, so gathering them per invoice is bounded too."""
     grouped = lines.groupBy("invoice_id").agg(
         F.first("customer_id").alias("customer_id"), F.first("period").alias("period"),
         F.sum("amount_cents").cast("bigint").alias("total_cents"), F.count(F.lit(1)).cast("int").alias("lines"),
         F.array_sort(F.collect_list(F.struct(F.col("line_no").alias("k"), _document_line().alias("v")))).alias("_doc"))
-    document = F.struct(
-        F.lit("USD").alias("currency"), F.col("customer_id").alias("customer_id"), F.col("invoice_id").alias("id"),
-        F.transform("_doc", lambda x: x["v"]).alias("lines"), F.col("period").alias("period"),
-        F.col("total_cents").alias("total_cents"))
-    canonical = F.to_json(document, {"ignoreNullFields": "false"})
+    canonical = _document(F.col("customer_id"), F.col("invoice_id"), F.transform("_doc", lambda x: x["v"]), F.col("period"), F.col("total_cents"))
     return grouped.select(
         F.col("invoice_id").alias("id"), "customer_id", "period", F.lit("finalized").alias("status"),
         F.lit("USD").alias("currency"), "total_cents", "lines", canonical.alias("canonical_json"),

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.money import dollars_text
@@ -33,34 +33,54 @@ RECORD_COLUMNS = ["entity", "external_id", "account_customer_id", "name", "meter
                   "total", "status"]
 
 
-def _record(df: DataFrame, **cols: Column) -> DataFrame:
-    return df.select(*[cols.get(c, F.lit(None).cast("string")).alias(c) for c in RECORD_COLUMNS])
+def _record(df: DataFrame, *kept: Column, **cols: Column) -> DataFrame:
+    return df.select(*kept, *[cols.get(c, F.lit(None).cast("string")).alias(c) for c in RECORD_COLUMNS])
 
 
-def crm_accounts(invoices: DataFrame) -> DataFrame:
-    customers = invoices.select("customer_id").distinct()
-    return _record(customers, entity=F.lit(ACCOUNT), external_id=F.col("customer_id"), name=F.col("customer_id"))
+def crm_accounts(invoices: DataFrame, *kept: Column) -> DataFrame:
+    customers = invoices.select("customer_id", *kept).distinct()
+    return _record(customers, *[F.col(c) for c in customers.columns[1:]], entity=F.lit(ACCOUNT), external_id=F.col("customer_id"),
+                   name=F.col("customer_id"))
 
 
-def crm_usage_summaries(lines: DataFrame) -> DataFrame:
-    """Cumulative billed quantity per (customer, meter, usage month) over every invoice;
-    minimum lines never count."""
-    billed = (lines.filter(F.col("kind").isin("usage", "adjustment"))
-              .groupBy("customer_id", "meter", "usage_period").agg(F.sum("quantity").alias("_qty")))
+def _summaries(billed: DataFrame, *kept: Column) -> DataFrame:
     return _record(
-        billed, entity=F.lit(USAGE),
+        billed, *kept, entity=F.lit(USAGE),
         external_id=F.concat_ws(":", "customer_id", "meter", "usage_period"),
         account_customer_id=F.col("customer_id"), meter=F.col("meter"), period=F.col("usage_period"),
         quantity=six_places(F.col("_qty")))
 
 
-def crm_invoices(invoices: DataFrame) -> DataFrame:
+def _billed_quantities(lines: DataFrame, *by: str) -> DataFrame:
+    """Billed quantity per (customer, meter, usage month); minimum lines never count."""
+    return (lines.filter(F.col("kind").isin("usage", "adjustment"))
+            .groupBy("customer_id", "meter", "usage_period", *by).agg(F.sum("quantity").alias("_qty")))
+
+
+def crm_usage_summaries(lines: DataFrame) -> DataFrame:
+    """Cumulative billed quantity per (customer, meter, usage month) over every invoice."""
+    return _summaries(_billed_quantities(lines))
+
+
+def crm_invoices(invoices: DataFrame, *kept: Column) -> DataFrame:
     status = F.concat(F.upper(F.substring("status", 1, 1)), F.lower(F.expr("substring(status, 2)")))
-    return _record(invoices, entity=F.lit(INVOICE), external_id=F.col("id"),
+    return _record(invoices, *kept, entity=F.lit(INVOICE), external_id=F.col("id"),
                    account_customer_id=F.col("customer_id"), period=F.col("period"),
                    total=dollars_text(F.col("total_cents")), status=status)
 
 
+def records_by_close(invoices: DataFrame, lines: DataFrame, as_of_close: bool) -> DataFrame:
+    """The records that each period's close created or changed, with that period as ``close_period``:
+    its invoices, their customers' accounts, and every usage summary, of earlier months too, that
+    an invoice of the period has a usage or adjustment line for.
+
+    A summary's quantity is what was billed up to that close, or up to the last one if not ``as_of_close``."""
+    closed = F.col("period").alias("close_period")
+    month = Window.partitionBy("customer_id", "meter", "usage_period")
+    summed = _billed_quantities(lines, "period").withColumn("_qty", F.sum("_qty").over(month.orderBy("period") if as_of_close else month))
+    return (crm_accounts(invoices, closed).unionByName(_summaries(summed, closed)).unionByName(crm_invoices(invoices, closed)))
+
+
 def expected_records(invoices: DataFrame, lines: DataFrame) -> DataFrame:
     return crm_accounts(invoices).unionByName(crm_usage_summaries(lines)).unionByName(crm_invoices(invoices))
 
@@ -194,37 +214,45 @@ def _differs(a: Column, b: Column) -> Column:
     return ~F.coalesce(a == b, F.lit(False))
 
 
+#: Columns that reconciliation compares for each CRM object, and the decimal places of those that are numbers.
+COMPARED = {ACCOUNT: ["name"], USAGE: ["account_customer_id", "meter", "period", "quantity"],
+            INVOICE: ["account_customer_id", "period", "status", "total"]}
+PLACES = {"quantity": 6, "total": 2}
+
+
+def _compared(column: str, side: str = "") -> Column:
+    """A value as reconciliation compares it: numbers rounded half-even, other text as it is."""
+    text = F.col(side + column)
+    if column not in PLACES:
+        return text
+    kind = f"decimal(38,{PLACES[column]})"
+    return F.coalesce(F.bround(text.try_cast("decimal(38,20)"), PLACES[column]).cast(kind).cast("string"), text)
+
+
 def reconcile(records: DataFrame, snapshot: DataFrame) -> DataFrame:
-    """Each expected record as missing, mismatched (with the differing fields in alphabetical
-    order) or clean. Quantities compare after rounding half-even to 6 places, totals to 2."""
+    """Each expected record as missing, mismatched or clean.
+
+    ``mismatched_fields`` names the differing columns in alphabetical order, ``differences`` has both
+    values of each. Columns of ``records`` beside the record's own are kept."""
     snap = snapshot_rows(snapshot).select(
         "entity", "external_id", *[F.col(c).alias(f"_crm_{c}") for c in RECORD_COLUMNS[2:]], F.lit(True).alias("_found"))
     joined = records.join(snap, ["entity", "external_id"], "left")
+    none = F.array().cast("array<struct<field:string,ledger_value:string,crm_value:string>>")
+    differences = none
+    for entity, columns in COMPARED.items():
+        found = F.array(*[F.when(_differs(_compared(c), _compared(c, "_crm_")), F.struct(
+            F.lit(c).alias("field"), _compared(c).alias("ledger_value"), _compared(c, "_crm_").alias("crm_value"))) for c in columns])
+        differences = F.when(F.col("entity") == entity, F.filter(found, lambda d: d.isNotNull())).otherwise(differences)
+    joined = joined.withColumn("differences", F.when(F.col("_found"), differences).otherwise(none))
+    state = F.when(F.col("_found").isNull(), F.lit("missing")).when(F.size("differences") > 0, F.lit("mismatched")).otherwise(F.lit("clean"))
+    return joined.select(*[c for c in records.columns if c not in RECORD_COLUMNS], "entity", "external_id", state.alias("state"),
+                         F.col("differences.field").alias("mismatched_fields"), "differences", "period", "total", "_crm_total")
+
 
-    def dec(col: str, places: int) -> Column:
-        return F.bround(F.col(col).try_cast("decimal(38,20)"), places)
-
-    checks = {
-        ACCOUNT: {"name": _differs(F.col("name"), F.col("_crm_name"))},
-        USAGE: {"account_customer_id": _differs(F.col("account_customer_id"), F.col("_crm_account_customer_id")),
-                "meter": _differs(F.col("meter"), F.col("_crm_meter")),
-                "period": _differs(F.col("period"), F.col("_crm_period")),
-                "quantity": _differs(dec("quantity", 6), dec("_crm_quantity", 6))},
-        INVOICE: {"account_customer_id": _differs(F.col("account_customer_id"), F.col("_crm_account_customer_id")),
-                  "period": _differs(F.col("period"), F.col("_crm_period")),
-                  "status": _differs(F.col("status"), F.col("_crm_status")),
-                  "total": _differs(dec("total", 2), dec("_crm_total", 2))},
-    }
-    fields = F.lit(None).cast("array<string>")
-    for entity, fields_of in checks.items():
-        names = [F.when(cond, F.lit(name)) for name, cond in sorted(fields_of.items())]
-        listed = F.filter(F.array(*names), lambda x: x.isNotNull())
-        fields = F.when(F.col("entity") == entity, listed).otherwise(fields)
-    found = F.col("_found").isNotNull()
-    fields = F.when(found, F.coalesce(fields, F.array().cast("array<string>"))).otherwise(F.array().cast("array<string>"))
-    state = F.when(~found, F.lit("missing")).when(F.size(fields) > 0, F.lit("mismatched")).otherwise(F.lit("clean"))
-    return joined.select("entity", "external_id", state.alias("state"), fields.alias("mismatched_fields"),
-                         "period", "total", F.col("_crm_total").alias("_crm_total"))
+def drift_report(reconciled: DataFrame) -> DataFrame:
+    """A row per missing record, and one per differing field of a mismatched record with both values."""
+    return reconciled.where("state != 'clean'").select("*", F.explode_outer("differences").alias("_d")).select(
+        F.col("close_period").alias("period"), "entity", "external_id", "state", "_d.*")
 
 
 def drift_summary(reconciled: DataFrame, by: list[str] | None = None) -> DataFrame:
@@ -247,6 +275,16 @@ def drift_summary(reconciled: DataFrame, by: list[str] | None = None) -> DataFra
              F.coalesce("_crm", F.lit(0)).cast("bigint").alias("crm_total_cents"))
 
 
+def log_uploads(uploads: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """The sync log after the given uploads: per record its latest upload, ``ok`` or ``failed``.
+    ``entity, external_id, payload, payload_hash, status, error``."""
+    latest = outcomes.join(uploads.select("upload_id", "payload"), "upload_id").groupBy("entity", "external_id").agg(
+        F.max_by(F.struct("payload", "success", "error"), "upload_id").alias("_last"))
+    return latest.select("entity", "external_id", "_last.*").select(
+        "entity", "external_id", "payload", F.sha2("payload", 256).alias("payload_hash"),
+        F.when(F.col("success"), F.lit("ok")).otherwise(F.lit("failed")).alias("status"), "error")
+
+
 def repair_sync_log(sync_log: DataFrame, reconciled: DataFrame) -> DataFrame:
     """Forget log rows of drifted records, so the next sync sends exactly those again."""
     drifted = reconciled.filter(F.col("state").isin("missing", "mismatched")).select("entity", "external_id")

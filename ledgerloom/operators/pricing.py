@@ -112,13 +112,25 @@ def plan_versions(price_plans: DataFrame) -> DataFrame:
                       _tier_list(cat).alias("tier_list"))
 
 
+def submission_outcomes(price_plans: DataFrame, submitted: DataFrame) -> DataFrame:
+    """What becomes of each submitted version: ``plan_id, meter, effective_from, outcome``.
+
+    ``invalid`` versions are refused; one whose (meter, effective_from) the catalogue or an earlier
+    valid version of the submission has already ``exists``, whatever its prices; the others are
+    ``added``. Both sides have the ``price_plans`` columns."""
+    keys = ["meter", "effective_from"]
+    taken = plan_catalogue(price_plans).select(*keys, F.lit(True).alias("_taken"))
+    checked = submitted.join(validate_plans(submitted).select("plan_id", "valid"), "plan_id").join(taken, keys, "left")
+    nth = F.row_number().over(Window.partitionBy(*keys, "valid").orderBy("created_at", "plan_id"))
+    outcome = (F.when(~F.col("valid"), F.lit("invalid")).when(F.col("_taken") | (F.col("_nth") > 1), F.lit("exists"))
+               .otherwise(F.lit("added")))
+    return checked.withColumn("_nth", nth).select("plan_id", *keys, outcome.alias("outcome"))
+
+
 def add_plan_versions(price_plans: DataFrame, submitted: DataFrame) -> DataFrame:
-    """Append submitted versions whose (meter, effective_from) is not taken yet; an existing
-    version is never edited, and of repeats within the submission the first counts. Both sides have the ``price_plans`` columns."""
-    first = Window.partitionBy("meter", "effective_from").orderBy("created_at", "plan_id")
-    submitted = submitted.withColumn("_nth", F.row_number().over(first)).where("_nth = 1")
-    fresh = submitted.join(price_plans.select("meter", "effective_from"), ["meter", "effective_from"], "left_anti")
-    return price_plans.unionByName(fresh.select(*price_plans.columns))
+    """``price_plans`` with the submitted versions that are new (see :func:`submission_outcomes`)."""
+    added = submission_outcomes(price_plans, submitted).where("outcome = 'added'").select("plan_id")
+    return price_plans.unionByName(submitted.join(added, "plan_id", "left_semi").select(*price_plans.columns))
 
 
 def public_catalogue(price_plans: DataFrame) -> DataFrame:

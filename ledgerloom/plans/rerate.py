@@ -101,6 +101,28 @@ def rerate_summary(diffs: DataFrame) -> DataFrame:
         "period", "invoices", "identical", (F.col("invoices") - F.col("identical")).alias("changed"), "delta_cents")
 
 
+def rerate_with_plans(events: DataFrame, periods: DataFrame, price_plans: DataFrame, new_plans: DataFrame,
+                      period: str | None = None, invoice_id: str | None = None) -> DataFrame:
+    """What another price catalogue would change on the invoices of one closed period, or on one invoice:
+    ``id, customer_id, old_cents, new_cents, delta_cents, identical, changed_lines``. Nothing is stored."""
+    if invoice_id:
+        period = invoice_id.split("_")[1]
+    require_closed(periods, [period])
+    scratch = run_folder(events.sparkSession, "rerate")
+    billed = billed_once(events, periods).where(F.col("period") <= period)
+
+    def lines_under(plans: DataFrame, name: str) -> DataFrame:
+        lines = billing.invoice_lines(billed, billing.plan_months(pricing.plan_versions(plans), period))
+        wanted = F.col("invoice_id") == invoice_id if invoice_id else F.col("period") == period
+        return materialize(lines.where(wanted), scratch, name)
+
+    old, new = lines_under(price_plans, "old"), lines_under(new_plans, "new")
+    changed = diff_invoice_lines(old, new).groupBy(F.col("invoice_id").alias("id")).agg(F.count("*").cast("int").alias("changed_lines"))
+    return rerate(billing.invoices(old), billing.invoices(new)).join(changed, "id", "left").select(
+        "id", "customer_id", F.col("old_total").alias("old_cents"), F.col("new_total").alias("new_cents"), "delta_cents", "identical",
+        F.coalesce("changed_lines", F.lit(0)).alias("changed_lines"))
+
+
 def ledger_digest(invoices: DataFrame) -> tuple[int, str]:
     """SHA-256 over ``id=content_hash\\n`` for every invoice in binary id order.
 

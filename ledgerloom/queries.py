@@ -61,6 +61,31 @@ def plans_as_of(spark: SparkSession, folder: str) -> DataFrame:
     return pricing.plans_as_of(t.price_plans, months, months.agg(F.max("month")).first()[0])
 
 
+#: Plan versions created from this instant on are one submission to the catalogue of the earlier ones.
+SUBMISSION_START = _dt.datetime(2026, 1, 1, tzinfo=_dt.timezone.utc)
+
+
+def add_plan_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Add the newer plan versions to the catalogue of the older ones; what became of each."""
+    plans = _t(spark, folder).price_plans
+    existing, submitted = (plans.where(c) for c in (F.col("created_at") < SUBMISSION_START, F.col("created_at") >= SUBMISSION_START))
+    run = run_folder(spark, "plans")
+    outcomes = materialize(pricing.submission_outcomes(existing, submitted), run, "outcomes")
+    grown = materialize(pricing.add_plan_versions(existing, submitted), run, "price_plans")
+    materialize(pricing.public_catalogue(grown), run, "catalogue")
+    if pricing.submission_outcomes(grown, submitted).where("outcome = 'added'").count():
+        raise RuntimeError("submitting the same plan versions again added some")
+    return outcomes
+
+
+def _with_new_plans(t: Tables, rows: list[tuple]) -> DataFrame:
+    """The plan table with further submissions: (meter, model, unit_price, tiers, min_commit_cents, effective_from)."""
+    plans = t.price_plans
+    last = plans.agg(F.max("plan_id")).first()[0] or 0
+    new = t.spark.createDataFrame([(last + k, *row, SYNC_NOW) for k, row in enumerate(rows, 1)], plans.schema)
+    return pricing.add_plan_versions(plans, new)
+
+
 def unpriced_usage(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     return pricing.unpriced_usage(t.usage_events, t.price_plans)
@@ -171,9 +196,8 @@ def _closed_ledger(spark: SparkSession, folder: str, t: Tables | None = None) ->
     """Close every period into a new ledger folder, then close again to prove nothing changes."""
     t = t or _t(spark, folder)
     ledger = ledger_job.Ledger(spark, join_path(run_folder(spark, "ledger"), "ledger"))
-    first = ledger_job.close_periods(spark, t.usage_events, t.price_plans, t.billing_periods, ledger)
-    again = ledger_job.close_periods(spark, t.usage_events, t.price_plans, t.billing_periods, ledger,
-                                     billed=first.get("billed"))
+    ledger_job.close_periods(spark, t.usage_events, t.price_plans, t.billing_periods, ledger)
+    again = ledger_job.close_periods(spark, t.usage_events, t.price_plans, t.billing_periods, ledger)
     if again["closed"]:
         raise RuntimeError(f"a second close wrote periods again: {again['closed']}")
     return ledger
@@ -209,6 +233,66 @@ def diff_invoice_lines(spark: SparkSession, folder: str) -> DataFrame:
     return rerate_job.diff_invoice_lines(stored, recomputed)
 
 
+#: A submission of backdated prices, and the closed period whose invoices it is tried on.
+BACKDATED_PLANS = [
+    ("storage_gb", "flat", "0.018", None, 4000, _dt.date(2026, 4, 1)),
+    ("api_calls", "graduated", None, [("2000", "0.011"), ("20000", "0.008"), (None, "0.0035")], 0, _dt.date(2026, 4, 1)),
+    ("egress_gb", "flat", "0.07", None, 0, _dt.date(2020, 1, 1)),
+]
+RERATED_PERIOD = "2026-04"
+
+
+def rerate_with_new_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """What would each invoice of a closed period come to under newly submitted, backdated prices?"""
+    t = _t(spark, folder)
+    return rerate_job.rerate_with_plans(t.usage_events, t.billing_periods, t.price_plans, _with_new_plans(t, BACKDATED_PLANS), RERATED_PERIOD)
+
+
+#: The price that the open month lacks, and the cutoff of its close.
+MISSING_PLANS = [("legacy_export", "flat", "0.05", None, 0, _dt.date(2026, 7, 1))]
+OPEN_MONTH_CUTOFF = _dt.datetime(2026, 8, 2, tzinfo=_dt.timezone.utc)
+
+
+def close_open_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest the waiting deliveries, add the missing price, and close the open month on top of the ledger."""
+    t = _t(spark, folder)
+    ledger = _closed_ledger(spark, folder, t)
+    log = t.usage_events.unionByName(ingest_batches(spark, folder).drop("request_id"))
+    plans = _with_new_plans(t, MISSING_PLANS)
+    opened = spark.createDataFrame([(OPEN_MONTH, OPEN_MONTH_CUTOFF, OPEN_MONTH_CUTOFF)], t.billing_periods.schema)
+    periods = t.billing_periods.unionByName(opened)
+    ledger_job.close_periods(spark, log, plans, periods, ledger)
+    if ledger_job.close_periods(spark, log, plans, periods, ledger)["closed"]:
+        raise RuntimeError("closing the open month again wrote it again")
+    counts = ledger.lines().where(F.col("period") == OPEN_MONTH).groupBy(F.col("invoice_id").alias("id")).agg(
+        F.count("*").cast("int").alias("lines"), F.count_if(F.col("kind") == "adjustment").cast("int").alias("adjustment_lines"))
+    return ledger.invoices().where(F.col("period") == OPEN_MONTH).join(counts, "id").select(
+        "id", "customer_id", "total_cents", "lines", "adjustment_lines", "content_hash")
+
+
+def trace_billed_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Which close and which invoice billed each event?"""
+    t = _t(spark, folder)
+    close = Close(t)
+    return billing.trace_billed_events(t.usage_events, close.calendar, close.lines)
+
+
+def duplicate_overcharge(spark: SparkSession, folder: str) -> DataFrame:
+    """What were customers overcharged because the same usage was sent again under new ids?"""
+    t = _t(spark, folder)
+    close = Close(t)
+    run = run_folder(spark, "overcharge")
+    repeats = materialize(billing.billed_usage(ingest.repeated_usage(t.usage_events), close.calendar), run, "repeats")
+    lines = materialize(billing.invoice_lines(billing.without_usage(close.billed, repeats), close.months), run, "lines")
+    return billing.overcharges(close.invoices, billing.invoices(lines), repeats)
+
+
+def invoice_hash_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Which stored invoices no longer match their content hash?"""
+    t = _t(spark, folder)
+    return billing.audit_hashes(t.stored_invoices, t.stored_invoice_lines)
+
+
 def ledger_digest(spark: SparkSession, folder: str) -> DataFrame:
     count, digest = rerate_job.ledger_digest(Close(_t(spark, folder)).invoices)
     return spark.createDataFrame([(count, digest)], "invoices bigint, digest string")
@@ -318,6 +402,11 @@ def usage_series(spark: SparkSession, folder: str) -> DataFrame:
     return rollup.usage_series(rollup.hourly_usage(month), SERIES_PERIOD, SERIES_GRANULARITY)
 
 
+def hourly_usage_series(spark: SparkSession, folder: str) -> DataFrame:
+    month = rollup.events_in_month(_t(spark, folder).usage_events, SERIES_PERIOD)
+    return rollup.usage_series(rollup.hourly_usage(month), SERIES_PERIOD, "hour")
+
+
 def usage_growth_by_customer(spark: SparkSession, folder: str) -> DataFrame:
     return rollup.usage_growth(_t(spark, folder).usage_events)
 
@@ -508,14 +597,46 @@ def period_overview(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def latest_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    """Reconcile each closed period's records (its invoices and its usage months' summaries),
-    append one run per period to a run history, and report the latest run per period."""
+    """Reconcile each period right after its close, and all again after the last one; the latest run of each."""
     t = _t(spark, folder)
-    close, records = _expected(t)
-    history = join_path(run_folder(spark, "reconciliation"), "reconciliation_runs")
-    reconciled = crm.reconcile(records, t.crm_records).join(close.calendar.select("period"), "period", "left_semi")
-    sync_job.append_reconciliation_run(spark, crm.drift_summary(reconciled, by=["period"]), None, SYNC_NOW, history)
-    return reports.latest_reconciliation(spark.read.parquet(history))
+    close = Close(t)
+    run = run_folder(spark, "reconciliation")
+    history = join_path(run, "reconciliation_runs")
+    for name, as_of_close in (("after-own-close", True), ("after-last-close", False)):
+        records = crm.records_by_close(close.invoices, close.lines, as_of_close)
+        sync_job.reconcile_closes(spark, records, t.crm_records, close.calendar, SYNC_NOW, run, name, history)
+    return reports.latest_reconciliation(spark.read.parquet(history)).drop("ran_at").select(
+        "period", F.col("id").alias("run_id"), "checked", "missing", "mismatched", "drift", "ledger_total_cents", "crm_total_cents")
+
+
+def reconcile_by_period(spark: SparkSession, folder: str) -> DataFrame:
+    """Which CRM records of each closed period are missing or differ, and in what?"""
+    t = _t(spark, folder)
+    close = Close(t)
+    run = run_folder(spark, "reconciliation")
+    records = crm.records_by_close(close.invoices, close.lines, as_of_close=False)
+    return crm.drift_report(sync_job.reconcile_closes(
+        spark, records, t.crm_records, close.calendar, SYNC_NOW, run, "records", join_path(run, "reconciliation_runs")))
+
+
+def sync_by_period(spark: SparkSession, folder: str) -> DataFrame:
+    """Sync each month to the CRM right after its close: which records were sent, which had not changed?"""
+    t = _t(spark, folder)
+    close = Close(t)
+    run = run_folder(spark, "sync-by-period")
+    records = materialize(crm.records_by_close(close.invoices, close.lines, as_of_close=True), run, "expected")
+    for row in close.calendar.select("period").orderBy("period").collect():
+        sync_job.sync_close(spark, records.where(F.col("close_period") == row["period"]), run)
+    return spark.read.parquet(join_path(run, "records")).select(
+        F.col("close_period").alias("period"), "entity", "external_id", "payload_hash", "sent")
+
+
+def sync_retry_delta(spark: SparkSession, folder: str) -> DataFrame:
+    """Which records does a sync send right after one with failures? Accounts come first."""
+    t = _t(spark, folder)
+    log = materialize(crm.log_uploads(t.bulk_uploads, bulk_outcomes(spark, folder)), run_folder(spark, "retry"), "sync_log")
+    order = F.create_map(*[F.lit(x) for pair in crm.UPLOAD_ORDER.items() for x in pair])[F.col("entity")]
+    return log.where("status = 'failed'").orderBy(order).select("entity", "external_id", "payload", "payload_hash", "error")
 
 
 def month_end_cycle(spark: SparkSession, folder: str) -> DataFrame:
@@ -527,12 +648,9 @@ def month_end_cycle(spark: SparkSession, folder: str) -> DataFrame:
     newest = periods[-1]
     run = run_folder(spark, "month-end")
     ledger = ledger_job.Ledger(spark, join_path(run, "ledger"))
-    billed = None
     if len(periods) > 1:
-        billed = ledger_job.close_periods(spark, t.usage_events, t.price_plans, t.billing_periods, ledger,
-                                          through=periods[-2])["billed"]
-    ledger_job.close_periods(spark, t.usage_events, t.price_plans, t.billing_periods, ledger, through=newest,
-                             billed=billed)
+        ledger_job.close_periods(spark, t.usage_events, t.price_plans, t.billing_periods, ledger, through=periods[-2])
+    ledger_job.close_periods(spark, t.usage_events, t.price_plans, t.billing_periods, ledger, through=newest)
     invoices, lines = ledger.invoices(), ledger.lines()
     result = sync_job.crm_sync(spark, invoices, lines, t.sync_log, t.crm_records, SYNC_NOW,
                                join_path(run, "sync"))

@@ -26,6 +26,10 @@ COLUMNS = {
     "sync_log": ["entity", "external_id", "payload_hash", "status", "sf_id", "error", "synced_at"],
     "bulk_uploads": ["upload_id", "job_id", "entity", "external_id", "payload", "sent_at"],
     "bulk_results": ["file_id", "job_id", "entity", "result", "body", "fetched_at"],
+    "stored_invoices": ["id", "customer_id", "period", "status", "total_cents", "content_hash", "created_at"],
+    "stored_invoice_lines": [
+        "invoice_id", "line_no", "kind", "meter", "usage_period", "description", "quantity", "unit_price", "amount_cents",
+    ],
 }
 
 #: Types that the billing logic depends on; each column is cast so that a file written with a
