@@ -66,6 +66,19 @@ def test_repeated_passages_go_and_the_first_stays(spark):
     assert line_dedup.drop_repeated_chunks(documents(spark, [])).count() == 0
 
 
+def test_repeated_short_lines_go_whole(spark):
+    pick = random.Random(11)
+    passages = ["\n".join(sentence(pick, 60 // n + 1) for _ in range(n)) for n in range(2, 11)] + [f"{sentence(pick, 30)}\n{sentence(pick, 30)}" for _ in range(9)]
+    texts = [f"{sentence(pick, 9)}\n{p}\n{sentence(pick, 9)}" for _ in range(2) for p in passages]
+    verse = "\n".join(sentence(pick, 6) for _ in range(40)) + "\n"
+    refrain = sentence(pick, 30)
+    got = [r["text"] for r in line_dedup.drop_repeated_chunks(documents(spark, [*texts, verse, verse, "\n".join([refrain] * 7)])).orderBy("doc_id").collect()]
+    n = len(passages)
+    assert got[:n] == texts[:n]
+    assert got[n : 2 * n] == ["\n".join(t.split("\n")[:: t.count("\n")]) for t in texts[n:]]
+    assert got[2 * n :] == [verse, "", f"{refrain}\n{refrain}"]
+
+
 def test_simhash_groups_match_all_pairs(spark):
     pick = random.Random(2)
     base = [sentence(pick, 300) for _ in range(25)]
