@@ -28,6 +28,8 @@ from ledgerloom.llm.boosted_trees import Forest, fit
 #: Elements without content, and elements whose content is never text to read.
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 SILENT = {"script", "style", "noscript", "template", "head", "title", "svg", "iframe", "object", "textarea", "select", "button"}
+#: Elements that can stand in a head; any other one ends it, as does text.
+HEAD = {"base", "basefont", "bgsound", "head", "link", "meta", "noframes", "noscript", "script", "style", "template", "title"}
 #: Elements that begin a new block of text.
 BLOCK = {"address", "article", "aside", "blockquote", "body", "center", "dd", "details", "dialog", "div", "dl", "dt", "fieldset",
          "figcaption", "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hgroup", "hr", "html", "li",
@@ -52,6 +54,7 @@ class Node:
     tag: str
     words: set[str]
     parent: Node | None
+    begins: tuple[int, int] | None = None
     place: int = 0
     depth: int = 0
     chars: int = 0
@@ -63,20 +66,48 @@ class Node:
 
 
 class Page(HTMLParser):
-    """Reads a page into nodes (in page order) and blocks of text, each with its node."""
+    """Reads a page into nodes (in page order) and blocks of text, each with its node.
+
+    A silent element that the page never closes would silence what follows. A page with such
+    elements is read again, and they then end at the next block.
+    """
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.nodes = [Node("#page", set(), None)]
-        self.open, self.blocks, self.pieces = [self.nodes[0]], [], []
-        self.feed(html)
-        self.close()
-        self.end_block()
+        self.never_closed: set[tuple[int, int]] = set()
+        self.read(html)
+        if self.left_open:
+            self.never_closed = self.left_open
+            self.reset()
+            self.read(html)
         for node in reversed(self.nodes[1:]):
             above = node.parent
             for name in ("chars", "link_chars", "stops", "paragraphs"):
                 setattr(above, name, getattr(above, name) + getattr(node, name))
 
+    def read(self, html: str) -> None:
+        self.nodes = [Node("#page", set(), None)]
+        self.open, self.blocks, self.pieces, self.left_open = [self.nodes[0]], [], [], set()
+        self.feed(html)
+        self.close()
+        self.end_block()
+        self.leave(1)
+
+    def leave(self, at: int, closed: bool = False) -> None:
+        """End the open elements from ``at`` on, of which only the first may have an end tag."""
+        self.left_open |= {n.begins for n in self.open[at + closed :] if n.tag in SILENT and n.tag != "head"}
+        del self.open[at:]
+
+    def end_silence(self, tag: str) -> None:
+        """End the head, and silent elements without an end tag, if ``tag`` can't stand in them."""
+        head = next((k for k, n in enumerate(self.open) if n.tag == "head"), 0)
+        if head and (tag == "body" or tag not in HEAD and self.open[-1].tag == "head"):
+            self.leave(head)
+        if tag in BLOCK:
+            at = next((k for k, n in enumerate(self.open) if n.begins in self.never_closed), 0)
+            if at:
+                self.leave(at)
+
     def end_block(self) -> None:
         text = SPACE.sub(" ", "".join(self.pieces)).strip(" ")
         if text:
@@ -87,10 +118,11 @@ class Page(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCK:
             self.end_block()
+        self.end_silence(tag)
         if tag in CLOSES and self.open[-1].tag in CLOSES[tag] | {"b", "i", "em", "strong", "a", "span"}:
             at = next((k for k in range(len(self.open) - 1, 0, -1) if self.open[k].tag in CLOSES[tag] or self.open[k].tag in BLOCK), 0)
             if self.open[at].tag in CLOSES[tag]:
-                del self.open[at:]
+                self.leave(at, closed=True)
         if tag == "br":
             self.pieces.append(" ")
         if tag in VOID:
@@ -98,7 +130,7 @@ class Page(HTMLParser):
         above = self.open[-1]
         above.children += 1
         named = {w for key, value in attrs if key in ("class", "id", "role") for w in re.findall(r"[a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", value or "").lower())}
-        node = Node(tag, named, above, above.children, above.depth + 1, paragraphs=int(tag == "p"))
+        node = Node(tag, named, above, place=above.children, depth=above.depth + 1, paragraphs=int(tag == "p"), begins=self.getpos())
         self.nodes.append(node)
         self.open.append(node)
 
@@ -107,9 +139,11 @@ class Page(HTMLParser):
         if tag in BLOCK:
             self.end_block()
         if at:
-            del self.open[at:]
+            self.leave(at, closed=True)
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1].tag == "head" and data.strip():
+            self.end_silence("#text")
         if any(n.tag in SILENT for n in self.open):
             return
         self.pieces.append(data)

@@ -185,6 +185,17 @@ def test_article_text(spark):
     assert got[2] == got[3] == ("", 0)
 
 
+@pytest.mark.parametrize("html, blocks", [
+    ("<html><head><title>T</title><meta charset=utf-8><body><h1>A</h1><p>One<p>Two", ["A", "One", "Two"]),
+    ("<head><title>T</title><link href=x><h1>A</h1><ul><li>One<li>Two</ul>", ["A", "One", "Two"]),
+    ("<head><title>T</title>Bare<p>One", ["Bare", "One"]),
+    ("<head><noscript><img src=x>No</noscript><template><p>No</template></head><p>One", ["One"]),
+    ("<div><button>Menu<p>One</p><svg><path><p>Two</p><select><option>x<h2>Three</h2></div>Four", ["One", "Two", "Three", "Four"]),
+    ("<div><button><div>Menu</div></button><noscript><p>No</p></noscript><p>One</div>", ["One"])])
+def test_missing_end_tags_silence_nothing(html, blocks):
+    assert [text for _, text in html_text.Page(html).blocks] == blocks
+
+
 def test_queries_run_on_odd_tables(spark, data_dir):
     folder = os.path.join(data_dir, "odd")
     n = spark.read.parquet(f"{folder}/documents.parquet").count()
