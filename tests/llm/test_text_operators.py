@@ -9,6 +9,7 @@ import base64
 import hashlib
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -17,7 +18,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from ledgerloom.llm import (
-    boosted_trees, byte_bpe, chat_format, decontamination, html_text, language_id, line_dedup, quality, queries, simhash, toxicity, url_filter)
+    blocked_bloom, boosted_trees, byte_bpe, chat_format, decontamination, html_text, language_id, line_dedup, quality, queries, simhash, toxicity, url_filter)
 from ledgerloom.llm.tables import fold
 
 DOCS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -148,6 +149,31 @@ def test_toxic_words_are_learned(spark):
     assert spark.range(5).select(fold("id")).count() == 5
 
 
+def test_rare_words_are_smoothed_not_dropped(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(toxicity, "HELD_ENTRIES", 3)
+    ids = [r["id"] for r in spark.range(100).where(fold("id") >= 2).limit(4).collect()]
+    texts = ["a vile b", "a b a c", "b a c", "c a b a"]
+    docs = spark.createDataFrame(list(zip(ids, texts)), "doc_id bigint, text string")
+    labels = spark.createDataFrame([(k, int(k == ids[0])) for k in ids], "doc_id bigint, toxic int")
+    table, model = toxicity.learn(docs, labels, str(tmp_path))
+    bloom = blocked_bloom.build(table, "code", str(tmp_path))
+    pairs = {bad: Counter(p for k, t in enumerate(texts) if (k == 0) == bad for p in zip(["", *t.split()], t.split())) for bad in (True, False)}
+    both = set(pairs[True]) | set(pairs[False])
+
+    def chance(v, w, seen):
+        into = Counter(b for _, b in seen)
+        share = (max(into[w] - 0.75, 0) + 0.75 * len(into) * (sum(b == w for _, b in both) / len(both) if any(b == w for _, b in both) else 1)) / len(seen)
+        after = [n for (a, _), n in seen.items() if a == v]
+        return (max(seen[v, w] - 0.75, 0) + 0.75 * len(after) * share) / sum(after) if after else share
+
+    asked = ["vile", "c vile a", "a vile b", "b new a", "vile c"]
+    rows = spark.createDataFrame(list(enumerate(asked)), "doc_id bigint, text string")
+    for r in toxicity.measured(rows, table, model, bloom).collect():
+        words = r["text"].split()
+        ratios = [np.log(chance(v, w, pairs[True]) / chance(v, w, pairs[False])) for v, w in zip(["", *words], words)]
+        assert r["figures"][0] == pytest.approx(np.mean(ratios))
+
+
 @pytest.mark.parametrize("url, rule, verdict", [
     ("http://A.Example.NET/en/x", "example.net/en/", "allow"), ("http://example.net/fr/", "net/", "block"), ("https://notexample.com/de/x", None, "allow"),
     ("https://b.example.com/de/?q", "example.com/de/", "block"), ("http://x.org/fr/#t", "org/fr/", "allow"), ("http://bad.io/a/?x=1", None, "block"),
