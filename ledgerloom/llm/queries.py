@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm import byte_bpe, chat_format, decontamination, html_text, language_id, line_dedup, quality, simhash, toxicity
+from ledgerloom.llm import (byte_bpe, chat_format, clustering, decontamination, html_text, language_id, line_dedup, mixing, quality,
+                            ranked_search, simhash, toxicity)
 from ledgerloom.llm.byte_bpe import default_rank_file
 from ledgerloom.llm.tables import read_text_table
 
@@ -68,3 +69,20 @@ def chat_digests(conversations: DataFrame) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """What does the article on each web page say?"""
     return html_text.extract_text(read_text_table(spark, folder, "pages"))
+
+
+def benchmark_hits(spark: SparkSession, folder: str) -> DataFrame:
+    """Which 50 documents match each benchmark item best?"""
+    return ranked_search.search(read_text_table(spark, folder, "documents"), read_text_table(spark, folder, "benchmark"), k=50)
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Which of 40 clusters is each embedding in, and how tight are they?"""
+    clusters = clustering.cluster(read_text_table(spark, folder, "embeddings"), k=40, rounds=5)
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ",").cast("binary"), 256)
+    return clusters.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", digest.alias("centroid_sha256"))
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words does a mix of all sources by weight take from each document?"""
+    return mixing.taken_words(mixing.mix(read_text_table(spark, folder, "documents")))
