@@ -35,7 +35,7 @@ MAX_DRAWS = 2**29
 #: Blocks of one output shard: about 50 MB of text.
 SHARD_BLOCKS = 4096
 #: A source's documents are spread over parts of about so many to add up their offsets.
-PART_DOCUMENTS = 20_000
+PART_DOCUMENTS = 2_000
 
 
 def size_in_words(text: str = "text") -> Column:
