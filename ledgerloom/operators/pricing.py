@@ -148,19 +148,6 @@ def month_start(month: Column) -> Column:
     return F.to_date(F.concat(month, F.lit("-01")), "yyyy-MM-dd")
 
 
-def versions_as_of(months: DataFrame, versions: DataFrame) -> DataFrame:
-    """For each (meter, month) of ``months``, the version with the latest effective_from on or
-    before the month's first day. An equi-join on meter: each month meets only its meter's
-    versions, and both sides are small (meters x months, and plan versions). When both sides
-    carry a ``period`` column (the close that knew those versions), it is a join key too."""
-    keys = ["meter", "period"] if "period" in months.columns and "period" in versions.columns else ["meter"]
-    m = months.select(*keys, "month").distinct().withColumn("_start", month_start(F.col("month")))
-    cand = m.join(versions, keys).filter(F.col("effective_from") <= F.col("_start"))
-    latest = Window.partitionBy(*keys, "month").orderBy(F.col("effective_from").desc())
-    return (cand.withColumn("_rank", F.row_number().over(latest)).filter("_rank = 1")
-            .drop("_rank", "_start"))
-
-
 def versions_known_at(versions: DataFrame, calendar: DataFrame) -> DataFrame:
     """Versions as each close knew them: per calendar ``period``, the versions created at or
     before its cutoff. Versions x periods, both small; the calendar side is broadcast."""
@@ -168,24 +155,28 @@ def versions_known_at(versions: DataFrame, calendar: DataFrame) -> DataFrame:
     return versions.join(cal, F.col("created_at") <= F.col("cutoff")).drop("cutoff")
 
 
-def version_months(versions: DataFrame, last_month: str) -> DataFrame:
-    """Every (meter, month) from a version's first applicable month up to ``last_month`` with
-    the version that applies. A version applies from the first month starting on or after its
-    effective_from until the next version's first month; a later version starting in the same
-    month replaces it. The result grows with meters x months, never with usage."""
+def version_spans(versions: DataFrame) -> DataFrame:
+    """Versions with the first month each applies to, ``_from``, and the first one it no longer does,
+    ``_until`` (null for the newest), both as month text.
+
+    A version applies from the first month starting on or after its effective_from until the next
+    version's first month; a later version starting in the same month leaves it none."""
     keys = ["meter", "period"] if "period" in versions.columns else ["meter"]
-    by_start = Window.partitionBy(*keys).orderBy("effective_from")
     start = F.col("effective_from")
     first = F.when(F.dayofmonth(start) == 1, start).otherwise(F.add_months(F.trunc(start, "month"), 1))
-    last = F.to_date(F.lit(f"{last_month}-01"))
-    v = (versions.withColumn("_first", first)
-         .withColumn("_stop", F.coalesce(F.add_months(F.lead("_first").over(by_start), -1), last))
-         .withColumn("_stop", F.least(F.col("_stop"), last)))
-    months = F.when(F.col("_stop") >= F.col("_first"),
-                    F.sequence(F.col("_first"), F.col("_stop"), F.expr("INTERVAL 1 MONTH")))
-    return (v.withColumn("_m", F.explode(months))
-            .withColumn("month", F.date_format("_m", "yyyy-MM"))
-            .drop("_first", "_stop", "_m"))
+    dated = versions.withColumn("_from", F.date_format(first, "yyyy-MM"))
+    return dated.withColumn("_until", F.lead("_from").over(Window.partitionBy(*keys).orderBy("effective_from"))).where(
+        F.col("_until").isNull() | (F.col("_from") < F.col("_until")))
+
+
+def version_months(versions: DataFrame, last_month: str) -> DataFrame:
+    """Every (meter, month) from a version's first month up to ``last_month`` with the version that
+    applies. The result grows with meters x months, never with usage."""
+    spans = version_spans(versions)
+    stop = F.least(F.coalesce(F.add_months(month_start(F.col("_until")), -1), month_start(F.lit(last_month))), month_start(F.lit(last_month)))
+    start = month_start(F.col("_from"))
+    months = F.when(stop >= start, F.sequence(start, stop, F.expr("INTERVAL 1 MONTH")))
+    return spans.withColumn("_m", F.explode(months)).withColumn("month", F.date_format("_m", "yyyy-MM")).drop("_from", "_until", "_m")
 
 
 def plans_as_of(price_plans: DataFrame, months: DataFrame, last_month: str) -> DataFrame:
@@ -204,17 +195,16 @@ def usage_cells(events: DataFrame) -> DataFrame:
 
 
 def attach_plans(cells: DataFrame, versions: DataFrame, how: str = "left") -> DataFrame:
-    """Attach to each (meter, month) cell its applicable version; unpriced cells get nulls
-    (``how='left'``) or are dropped (``how='inner'``). The (meter, month) plan table is small,
-    so adaptive execution broadcasts it; beyond the broadcast threshold it stays a shuffle join."""
-    keys = ["meter", "period", "month"] if "period" in versions.columns else ["meter", "month"]
-    applicable = versions_as_of(cells.select(*keys), versions).drop("created_at")
-    return cells.join(applicable, keys, how)
+    """Attach to each (meter, month) cell the version that applies; unpriced cells get nulls
+    (``how='left'``), are dropped (``'inner'``) or are all that stays (``'left_anti'``).
+
+    A cell meets the few versions of its meter and at most one of them holds its month, so cells are
+    read once. Plan versions are few: adaptive execution broadcasts them."""
+    spans = version_spans(versions).drop("created_at").withColumnRenamed("meter", "_meter")
+    holds = (F.col("meter") == F.col("_meter")) & (F.col("month") >= F.col("_from")) & (F.col("_until").isNull() | (F.col("month") < F.col("_until")))
+    return cells.join(spans, holds, how).drop("_meter", "_from", "_until")
 
 
 def unpriced_usage(events: DataFrame, price_plans: DataFrame) -> DataFrame:
     """Usage cells with no applicable plan. Billing must stop on these rather than charge zero."""
-    cells = usage_cells(events)
-    priced = versions_as_of(cells.select("meter", "month"), plan_versions(price_plans))
-    return (cells.join(priced.select("meter", "month"), ["meter", "month"], "left_anti")
-            .select("customer_id", "meter", "month", "quantity", "events"))
+    return attach_plans(usage_cells(events), plan_versions(price_plans), "left_anti").select("customer_id", "meter", "month", "quantity", "events")

@@ -1,0 +1,71 @@
+"""A table split by UTC month, of which a new version rewrites only some months.
+
+Layout under the table's folder::
+
+    data/v=7/month=2026-03/...   the months that version 7 wrote
+    versions/v=7/...             one row, written last: where each month's rows are, and the job's notes
+
+A month that a version doesn't touch keeps its files, so a pass over recent data costs what that data
+touches. A version without its row is never read: a job that stopped half-way changed nothing, and its next
+attempt writes the same version again.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ledgerloom.session import join_path, subfolders
+
+VERSION_SCHEMA = "months map<string,bigint>, notes map<string,string>"
+
+
+def month_of(time: str | Column) -> Column:
+    return F.date_format(time, "yyyy-MM")
+
+
+class MonthTable:
+    """``schema`` has the table's columns; ``time`` names the timestamp that decides a row's month."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: str, time: str):
+        self.spark, self.root, self.schema, self.time = spark, root, schema, time
+
+    def version(self, before: int | None = None) -> tuple[int, dict[str, int], dict[str, str]]:
+        """The newest complete version (older than ``before``), the version that holds each month's rows,
+        and its notes; 0 if there is none."""
+        written = [int(path.rsplit("v=", 1)[1]) for path in subfolders(self.spark, join_path(self.root, "versions"))]
+        for number in sorted((v for v in written if before is None or v < before), reverse=True):
+            if (row := self.spark.read.schema(VERSION_SCHEMA).parquet(join_path(self.root, "versions", f"v={number}")).first()):
+                return number, dict(row["months"]), dict(row["notes"])
+        return 0, {}, {}
+
+    def path(self, month: str, version: int) -> str:
+        return join_path(self.root, "data", f"v={version}", f"month={month}")
+
+    def read(self, months: Iterable[str] | None = None, before: int | None = None) -> DataFrame:
+        """The newest version's rows, of all months or of some."""
+        held = self.version(before)[1]
+        paths = [self.path(month, v) for month, v in sorted(held.items()) if months is None or month in set(months)]
+        return self.spark.read.schema(self.schema).parquet(*paths) if paths else self.spark.createDataFrame([], self.schema)
+
+    def write(self, version: int, rows: DataFrame, months: Iterable[str]) -> DataFrame:
+        """Write all rows that ``months`` have from now on; further columns of ``rows`` are kept with them.
+        :meth:`commit` makes them part of the table. Returns what was written."""
+        folder = join_path(self.root, "data", f"v={version}")
+        marked = rows.where(month_of(self.time).isin(list(months))).withColumn("month", month_of(self.time))
+        marked.write.mode("overwrite").partitionBy("month").parquet(folder)
+        if not subfolders(self.spark, folder):
+            return rows.limit(0)
+        return self.spark.read.schema(rows.schema).parquet(folder)
+
+    def commit(self, version: int, months: Iterable[str], **notes: str) -> None:
+        """Make a written version current: ``months`` are read from it from now on, or have no rows if it
+        has none. All others stay as they are."""
+        months = set(months)
+        held = {month: v for month, v in self.version(before=version)[1].items() if month not in months}
+        found = [path.rsplit("month=", 1)[1] for path in subfolders(self.spark, join_path(self.root, "data", f"v={version}"))]
+        held |= {month: version for month in found if month in months}
+        self.spark.createDataFrame([(held, notes)], VERSION_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
+            join_path(self.root, "versions", f"v={version}"))

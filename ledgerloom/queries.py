@@ -19,7 +19,9 @@ from ledgerloom.plans import ledger as ledger_job
 from ledgerloom.plans import rerate as rerate_job
 from ledgerloom.plans import rollup as rollup_job
 from ledgerloom.plans import sync as sync_job
-from ledgerloom.session import join_path, materialize, run_folder
+from ledgerloom.plans.event_log import EventLog
+from ledgerloom.plans.month_table import month_of
+from ledgerloom.session import configure, join_path, materialize, run_folder
 from ledgerloom.sources import bulk
 from ledgerloom.sources import requests as request_source
 from ledgerloom.sources.tables import Tables
@@ -333,15 +335,33 @@ def _parsed(spark: SparkSession, t: Tables) -> ingest.ParsedRequests:
     return ingest_job.parse_once(t.ingest_requests, run_folder(spark, "parsed-requests"))
 
 
+def _ids_known_to_new_log(spark: SparkSession, t: Tables, job: str) -> EventLog:
+    """A new log that holds no events yet but knows the ids of the folder's stored ones."""
+    log = EventLog(spark, join_path(run_folder(spark, job), "log"))
+    log.ids.add(t.usage_events, "stored")
+    return log
+
+
 def ingest_batches(spark: SparkSession, folder: str) -> DataFrame:
-    """Append new events to a fresh log folder, then run again to prove nothing more is added."""
+    """Append new events to the log, then run again to prove nothing more is added."""
     t = _t(spark, folder)
-    target = join_path(run_folder(spark, "ingest"), "appended_events")
+    log = _ids_known_to_new_log(spark, t, "ingest")
     parsed = _parsed(spark, t)
-    ingest_job.ingest_batches(spark, parsed, t.usage_events, target)
-    if ingest_job.ingest_batches(spark, parsed, t.usage_events, target):
+    ingest_job.ingest_batches(parsed, log)
+    if ingest_job.ingest_batches(parsed, log):
         raise RuntimeError("a second ingest over the same requests stored events again")
-    return ingest_job.appended(spark, target)
+    return log.events()
+
+
+def ingest_event_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the waiting event files; what became of each line. Loading them again stores nothing."""
+    t = _t(spark, folder)
+    run = run_folder(spark, "event-files")
+    log = _ids_known_to_new_log(spark, t, "event-files")
+    outcomes = ingest_job.ingest_event_files(t.event_files, log, join_path(run, "first"))
+    if ingest_job.ingest_event_files(t.event_files, log, join_path(run, "again")).where("outcome = 'stored'").count():
+        raise RuntimeError("loading the same files again stored events again")
+    return outcomes.drop("landed_at")
 
 
 def ingest_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -376,6 +396,13 @@ BACKFILL_RANGE = (_dt.datetime(2026, 3, 1, tzinfo=_UTC), _dt.datetime(2026, 4, 1
 SERIES_PERIOD, SERIES_GRANULARITY = "2026-03", "day"
 
 
+def _stored_log(spark: SparkSession, folder: str, job: str, index: bool = True) -> EventLog:
+    """The folder's events in a new log laid out by month."""
+    log = EventLog(spark, join_path(run_folder(spark, job), "log"))
+    log.append(_t(spark, folder).usage_events, "stored", index)
+    return log
+
+
 def hourly_usage(spark: SparkSession, folder: str) -> DataFrame:
     return rollup.hourly_usage(_t(spark, folder).usage_events)
 
@@ -418,14 +445,14 @@ def arrival_lag_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def refresh_hourly_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Seed the table as of the watermark, run one pass at ``ROLLUP_NOW``, then a second pass
     at the same time, which must change no row."""
-    events = _t(spark, folder).usage_events
+    log = _stored_log(spark, folder, "rollup", index=False)
     table = rollup_job.RollupTable(spark, run_folder(spark, "rollup"))
-    rollup_job.seed(spark, events, table, ROLLUP_WATERMARK)
-    rollup_job.refresh(spark, events, table, ROLLUP_NOW)
-    again = rollup_job.refresh(spark, events, table, ROLLUP_NOW)
+    rollup_job.seed(log, table, ROLLUP_WATERMARK)
+    rollup_job.refresh(log, table, ROLLUP_NOW)
+    again = rollup_job.refresh(log, table, ROLLUP_NOW)
     if again["rows_changed"]:
         raise RuntimeError(f"a rerun changed {again['rows_changed']} rollup rows")
-    return table.latest()[1]
+    return table.read()
 
 
 # ---- streaming ---------------------------------------------------------------------------
@@ -433,13 +460,14 @@ def refresh_hourly_rollup(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Drain the request stream, restart it from its checkpoint, and return what was appended."""
-    t = _t(spark, folder)
+    configure(spark)
     run = run_folder(spark, "stream-ingest")
     target, checkpoint = join_path(run, "appended_events"), join_path(run, "checkpoint")
     for _ in range(2):
-        query = ingest_stream.stream_ingest(spark, folder, "ingest_requests.parquet", t.usage_events, target, checkpoint)
+        stored = ingest_stream.id_stream(spark, folder, "usage_events.parquet")
+        query = ingest_stream.stream_ingest(spark, folder, "ingest_requests.parquet", stored, target, checkpoint)
         query.awaitTermination()
-    return ingest_job.appended(spark, target)
+    return ingest_stream.appended(spark, target)
 
 
 def stream_hourly_usage(spark: SparkSession, folder: str) -> DataFrame:
@@ -578,14 +606,14 @@ def invoice_statements(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def usage_estimate(spark: SparkSession, folder: str) -> DataFrame:
+    """What will each customer's open month come to so far? The log is read once, into monthly sums."""
     t = _t(spark, folder)
-    events = t.usage_events
-    hourly = (rollup.with_hour(events).groupBy(*rollup.CELL)
-              .agg(F.sum("quantity").alias("quantity"), F.max("received_at").alias("updated_at")))
-    month = hourly.filter(F.date_format("hour", "yyyy-MM") == OPEN_MONTH).groupBy("customer_id", "meter").agg(
-        F.sum("quantity").cast("decimal(30,6)").alias("quantity")).withColumn("month", F.lit(OPEN_MONTH))
-    priced = pricing.attach_plans(month, pricing.plan_versions(t.price_plans), "left")
-    return reports.usage_estimate(hourly, priced).select(
+    monthly = t.usage_events.groupBy("customer_id", "meter", month_of("occurred_at").alias("month")).agg(
+        F.sum("quantity").alias("quantity"), F.max("received_at").alias("arrived"))
+    monthly = materialize(monthly, run_folder(spark, "estimate"), "monthly")
+    arrivals = monthly.groupBy("customer_id").agg(F.max("arrived").alias("aggregated_through"))
+    month = monthly.where(F.col("month") == OPEN_MONTH).drop("arrived")
+    return reports.usage_estimate(month, arrivals, pricing.plan_versions(t.price_plans)).select(
         "customer_id", "meter", "quantity", "estimate_cents", "customer_total_cents", "aggregated_through")
 
 

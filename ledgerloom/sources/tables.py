@@ -30,6 +30,12 @@ COLUMNS = {
     "stored_invoice_lines": [
         "invoice_id", "line_no", "kind", "meter", "usage_period", "description", "quantity", "unit_price", "amount_cents",
     ],
+    "event_files": ["file_id", "name", "landed_at", "body"],
+    "ledger_crm_records": [
+        "entity", "external_id", "account_customer_id", "name", "meter", "period", "quantity", "total",
+        "status", "sf_id", "last_modified",
+    ],
+    "ledger_sync_log": ["entity", "external_id", "payload_hash", "status", "sf_id", "error", "synced_at"],
 }
 
 #: Types that the billing logic depends on; each column is cast so that a file written with a
@@ -42,6 +48,9 @@ CASTS = {
     "billing_periods": {"closed_at": "timestamp", "created_at": "timestamp"},
     "crm_records": {"last_modified": "timestamp"},
     "sync_log": {"synced_at": "timestamp"},
+    "event_files": {"file_id": "bigint", "landed_at": "timestamp"},
+    "ledger_crm_records": {"last_modified": "timestamp"},
+    "ledger_sync_log": {"synced_at": "timestamp"},
 }
 
 

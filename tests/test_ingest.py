@@ -7,6 +7,7 @@ from decimal import Decimal
 
 from ledgerloom.operators import ingest, pricing
 from ledgerloom.plans import ingest as ingest_job
+from ledgerloom.plans.event_log import EventLog
 from ledgerloom.session import run_folder
 from ledgerloom.sources import requests as request_source
 from tests.builders import EPOCH, EVENT_SCHEMA, REQUEST_SCHEMA, SUBMITTED, at, default_plans
@@ -74,11 +75,10 @@ def test_first_delivery_wins_and_rerun_adds_nothing(spark):
     resent = [_event(i, quantity="500") for i in range(80, 90)]
     reqs = _requests(spark, [batch(*first), batch(*resent), batch(*first, *resent)])
     stored = spark.createDataFrame([], EVENT_SCHEMA)
-    target = run_folder(spark, "test-ingest")
-    assert ingest_job.ingest_batches(spark, reqs, stored, target) == 90
-    assert ingest_job.ingest_batches(spark, reqs, stored, target) == 0
-    log = ingest_job.appended(spark, target)
-    assert {r["quantity"] for r in log.collect()} == {Decimal("5")}
+    log = EventLog(spark, run_folder(spark, "test-ingest"))
+    assert ingest_job.ingest_batches(reqs, log) == 90
+    assert ingest_job.ingest_batches(reqs, log) == 0
+    assert {r["quantity"] for r in log.events().collect()} == {Decimal("5")}
     report = {r["request_id"]: (r["received"], r["accepted"], r["duplicates"])
               for r in ingest.ingest_report(reqs, stored).collect()}
     assert report == {1: (90, 90, 0), 2: (10, 0, 10), 3: (100, 0, 100)}
@@ -109,6 +109,8 @@ def test_more_event_rules(spark):
     cases = {
         "ok-number": (_event(20, quantity=1.5), True),
         "ok-offset": (_event(21, occurred_at="2026-08-01T10:00:00.123456-05:00"), True),
+        "ok-whole-minute": (_event(30, occurred_at="2026-08-01T10:00Z"), True),
+        "ok-whole-minute-offset": (_event(31, occurred_at="2026-08-01T10:00-05:30"), True),
         "ok-trailing-zeros": (_event(22, quantity="1.50000000"), True),
         "non-ascii-customer": (_event(23, customer_id="käse"), False),
         "long-id": (_event(24, event_id="x" * 201), False),
