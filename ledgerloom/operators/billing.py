@@ -1,7 +1,7 @@
 """Period close: billed usage, late adjustments, invoice lines, totals and documents.
 
-An invoice is a pure function of raw events, the period's cutoff, the previous cutoff and the
-plan catalogue; rollups are never read. Periods are UTC months ``yyyy-MM``; period P with
+What a close bills follows from the raw events, two cutoffs and the price plans alone, so closing anew gives
+the same invoices; rollups play no part. A period is a UTC month, written ``yyyy-MM``. The close of P at
 cutoff T bills
 
 * its own month's events received at or before T (usage lines, P's plan), and
@@ -286,6 +286,33 @@ def invoice_documents(invoice_table: DataFrame) -> DataFrame:
     return invoice_table.select("id", "canonical_json", "content_hash")
 
 
+def explain_changes(calendar: DataFrame, billed: DataFrame, lines: DataFrame, months: DataFrame) -> DataFrame:
+    """Why invoices differ from those of the month before, per closed period but the first, customer and
+    meter: ``old_cents`` and ``new_cents``, and of their difference what late adjustments
+    (``adjustment_cents``) and other prices (``price_cents``) explain; the rest is usage.
+
+    The price effect is what the period's usage costs under its own plan less what it would have cost under
+    the month before's; none without usage or without such a plan. Everything here is billed cells and lines,
+    never events."""
+    key = ["period", "customer_id", "meter"]
+    pairs = F.broadcast(calendar.select("period", F.date_format(F.add_months("start", -1), "yyyy-MM").alias("_before"))
+                        .join(calendar.select(F.col("period").alias("_before")), "_before"))
+    sums = lines.groupBy(*key).agg(F.sum("amount_cents").alias("cents"), F.sum(F.when(F.col("kind") == "adjustment", F.col("amount_cents")).otherwise(0)).alias("late"))
+    new = sums.join(pairs.select("period"), "period").select(*key, F.col("cents").alias("new_cents"), F.col("late").alias("_new_late"))
+    old = sums.withColumnRenamed("period", "_before").join(pairs, "_before").select(*key, F.col("cents").alias("old_cents"), F.col("late").alias("_old_late"))
+
+    def price(month: str, name: str) -> DataFrame:
+        cells = period_usage(billed).join(pairs, "period").withColumn("month", F.col(month))
+        rated = with_rating(_with_plan(cells, months).where("plan_id is not null"))
+        return rated.select(*key, (F.col("rated_cents") + F.col("shortfall_cents")).alias(name))
+
+    effect = price("period", "_now").join(price("_before", "_then"), key).select(*key, (F.col("_now") - F.col("_then")).alias("price_cents"))
+    both = new.join(old, key, "full_outer").join(effect, key, "left").fillna(0)
+    adjustment = F.col("_new_late") - F.col("_old_late")
+    return both.select(*key, "old_cents", "new_cents", (F.col("new_cents") - F.col("old_cents") - adjustment - F.col("price_cents")).alias("usage_cents"),
+                       F.col("price_cents").cast("bigint").alias("price_cents"), adjustment.alias("adjustment_cents"))
+
+
 def close_summary(calendar: DataFrame, invoice_table: DataFrame, lines: DataFrame) -> DataFrame:
     """Per billing period: cutoff, invoice count, total billed and adjustment line count."""
     per_period = invoice_table.groupBy("period").agg(

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.money import dollars_text
-from ledgerloom.functions.text import six_places
+from ledgerloom.functions.text import ascii_json, six_places
 
 ACCOUNT = "Account"
 USAGE = "Usage_Summary__c"
@@ -108,8 +108,8 @@ def payload_text(records: DataFrame) -> Column:
     invoice = obj(kv(ACCOUNT_REF, ref), kv(INVOICE_EXT_ID, _json_string(F.col("external_id"))),
                   kv("Period__c", _json_string(F.col("period"))), kv("Status__c", _json_string(F.col("status"))),
                   kv("Total__c", _json_string(F.col("total"))))
-    return (F.when(F.col("entity") == ACCOUNT, account).when(F.col("entity") == USAGE, usage)
-            .when(F.col("entity") == INVOICE, invoice))
+    return ascii_json(F.when(F.col("entity") == ACCOUNT, account).when(F.col("entity") == USAGE, usage)
+                      .when(F.col("entity") == INVOICE, invoice))
 
 
 def with_payload(records: DataFrame) -> DataFrame:
@@ -132,12 +132,12 @@ def snapshot_rows(snapshot: DataFrame) -> DataFrame:
     return snapshot.dropDuplicates(["entity", "external_id"])
 
 
-def upsert_by_external_id(snapshot: DataFrame, records: DataFrame, now: dt.datetime) -> tuple[DataFrame, DataFrame]:
-    """Merge ``records`` into the CRM snapshot by (entity, external_id), accounts first.
+def upsert_outcomes(snapshot: DataFrame, records: DataFrame) -> DataFrame:
+    """What an upsert of ``records`` by (entity, external_id) does, accounts first: the records with
+    ``outcome`` (created, updated or failed), ``sf_id`` and ``error``.
 
     A child record fails, changing nothing, when its external id is empty or its parent
-    account is absent after accounts are applied. Returns ``(outcomes, merged)``: outcomes
-    has ``entity, external_id, outcome, sf_id, error`` per record; merged is the new snapshot."""
+    account is absent after accounts are applied."""
     snap = snapshot_rows(snapshot)
     existing = snap.select("entity", "external_id", F.col("sf_id").alias("_old_sf_id"))
     accounts = (snap.filter(F.col("entity") == ACCOUNT).select("external_id")
@@ -149,17 +149,28 @@ def upsert_by_external_id(snapshot: DataFrame, records: DataFrame, now: dt.datet
     error = (F.when(F.col("external_id").isNull() | (F.col("external_id") == ""), F.lit("MISSING_EXTERNAL_ID"))
              .when((F.col("entity") != ACCOUNT) & F.col("_parent_ok").isNull(), F.lit("INVALID_CROSS_REFERENCE_KEY")))
     new_id = F.concat(F.lit("a0X"), F.substring(F.sha2(F.concat_ws("|", "entity", "external_id"), 256), 1, 15))
-    outcomes = checked.select(
+    return checked.select(
         *RECORD_COLUMNS,
         F.when(error.isNotNull(), F.lit("failed")).when(F.col("_old_sf_id").isNotNull(), F.lit("updated"))
         .otherwise(F.lit("created")).alias("outcome"),
         F.when(error.isNull(), F.coalesce("_old_sf_id", new_id)).alias("sf_id"),
         error.alias("error"))
+
+
+def merge_outcomes(snapshot: DataFrame, outcomes: DataFrame, now: dt.datetime) -> DataFrame:
+    """The snapshot after the records of :func:`upsert_outcomes` that didn't fail replaced or joined its own."""
+    snap = snapshot_rows(snapshot)
     applied = outcomes.filter(F.col("outcome") != "failed").select(
         *RECORD_COLUMNS, "sf_id", F.lit(now).cast("timestamp").alias("last_modified"))
     kept = snap.join(applied.select("entity", "external_id"), ["entity", "external_id"], "left_anti")
-    merged = kept.unionByName(applied.select(*snap.columns))
-    return outcomes.select("entity", "external_id", "outcome", "sf_id", "error"), merged
+    return kept.unionByName(applied.select(*snap.columns))
+
+
+def upsert_by_external_id(snapshot: DataFrame, records: DataFrame, now: dt.datetime) -> tuple[DataFrame, DataFrame]:
+    """Merge ``records`` into the CRM snapshot: ``(outcomes, merged)``, where outcomes has
+    ``entity, external_id, outcome, sf_id, error`` per record and merged is the new snapshot."""
+    outcomes = upsert_outcomes(snapshot, records)
+    return outcomes.select("entity", "external_id", "outcome", "sf_id", "error"), merge_outcomes(snapshot, outcomes, now)
 
 
 def bulk_outcomes(uploads: DataFrame, results: DataFrame) -> DataFrame:

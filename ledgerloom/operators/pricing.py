@@ -59,7 +59,7 @@ def validate_plans(price_plans: DataFrame) -> DataFrame:
         .when((model == "graduated") & F.element_at(tiers, -1)["up_to"].isNotNull(),
               F.lit("last tier is bounded"))
         .when((model == "graduated") & F.exists(bounds, lambda b: b.isNull()),
-              F.lit("only the last tier may be unbounded"))
+              F.lit("a tier before the last has no bound"))
         .when((model == "graduated") & ~F.forall(bounds, lambda b: price_text_valid(b) & (_price(b) > 0)),
               F.lit("tier bound must be a price above 0"))
         .when((model == "graduated") & ~rising, F.lit("tier bounds must rise strictly"))

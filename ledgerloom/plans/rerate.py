@@ -139,12 +139,17 @@ def ledger_digest(invoices: DataFrame) -> tuple[int, str]:
 
 
 def bucketed_digest(invoices: DataFrame, buckets: int = 1024) -> DataFrame:
-    """A parallel ledger fingerprint: SHA-256 per hash bucket of ids, then over the sorted
-    bucket digests. Equal ledgers give equal values; it differs from :func:`ledger_digest`."""
-    line = F.concat("id", F.lit("="), "content_hash", F.lit("\n"))
-    per_bucket = (invoices.withColumn("_b", F.pmod(F.xxhash64("id"), F.lit(buckets)))
-                  .groupBy("_b").agg(F.sha2(F.array_join(F.array_sort(F.collect_list(line)), ""), 256).alias("_d")))
-    return per_bucket.agg(F.sha2(F.array_join(F.array_sort(F.collect_list(F.concat_ws(":", F.col("_b").cast("string"), "_d"))), ""), 256).alias("digest"))
+    """A ledger fingerprint that merges by addition: ``digest``.
+
+    Each invoice's SHA-256 (of id and content hash) is cut into eight numbers, which are added up per bucket
+    of ids. Spark adds them before the shuffle, parts of a ledger can be added later, and no task holds more
+    than sums. The digest is the SHA-256 of all sums; equal ledgers have equal ones, whatever their order, and
+    one changed invoice changes it. The value differs from :func:`ledger_digest`."""
+    code = F.sha2(F.concat("id", F.lit("="), "content_hash"), 256)
+    parts = [F.sum(F.conv(F.substring(code, 8 * k + 1, 8), 16, 10).cast("bigint")).cast("string") for k in range(8)]
+    sums = invoices.groupBy(F.pmod(F.xxhash64("id"), F.lit(buckets)).alias("_bucket")).agg(F.concat_ws(",", *parts).alias("_sums"))
+    every = F.array_sort(F.collect_list(F.struct("_bucket", "_sums")))
+    return sums.agg(F.sha2(F.array_join(F.transform(every, lambda b: F.concat_ws(":", b["_bucket"].cast("string"), b["_sums"])), ";"), 256).alias("digest"))
 
 
 def replay(spark: SparkSession, events: DataFrame, price_plans: DataFrame, periods: DataFrame,
@@ -158,8 +163,7 @@ def replay(spark: SparkSession, events: DataFrame, price_plans: DataFrame, perio
     log_rows = events.count()
     stored = stored_invoices.select("id", F.col("content_hash").alias("_stored"))
     for run in range(1, runs + 1):
-        salt = f"{seed}:{run}"
-        shuffled = events.repartition(F.sha2(F.concat(F.col("event_id"), F.lit(salt)), 256))
+        shuffled = events.withColumn("_place", F.xxhash64(F.lit(seed * 1000 + run), "event_id")).repartition("_place").sortWithinPartitions("_place").drop("_place")
         _, rebuilt = close_now(shuffled, price_plans, periods)
         run_path = join_path(scratch, f"run={run}")
         rebuilt.select("id", "customer_id", "period", "total_cents", "content_hash").write.mode("overwrite").parquet(

@@ -20,13 +20,14 @@ from ledgerloom.plans import rerate as rerate_job
 from ledgerloom.plans import rollup as rollup_job
 from ledgerloom.plans import sync as sync_job
 from ledgerloom.plans.event_log import EventLog
-from ledgerloom.plans.month_table import month_of
+from ledgerloom.plans.part_table import month_of
 from ledgerloom.session import configure, join_path, materialize, run_folder
 from ledgerloom.sources import bulk
 from ledgerloom.sources import requests as request_source
 from ledgerloom.sources.tables import Tables
 from ledgerloom.streaming import hourly as hourly_stream
 from ledgerloom.streaming import ingest as ingest_stream
+from ledgerloom.streaming.estimate import MonthEstimate
 
 #: The open month after the last closed period, for which estimates and plan lookups run.
 OPEN_MONTH = "2026-07"
@@ -472,14 +473,24 @@ def stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_hourly_usage(spark: SparkSession, folder: str) -> DataFrame:
     """Drain the event-log stream into the hourly table, restart from the checkpoint, return it."""
-    t = _t(spark, folder)
+    configure(spark)
     run = run_folder(spark, "stream-hourly")
     root, checkpoint = join_path(run, "table"), join_path(run, "checkpoint")
     for _ in range(2):
-        query = hourly_stream.stream_hourly_usage(
-            spark, folder, "usage_events.parquet", lambda: t.usage_events, root, checkpoint)
-        query.awaitTermination()
-    return hourly_stream.current_table(spark, root)
+        hourly_stream.stream_hourly_usage(spark, folder, "usage_events.parquet", root, checkpoint).awaitTermination()
+    return hourly_stream.hourly_table(spark, root).read()
+
+
+def stream_month_estimate(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest the request stream and keep the open month's estimates current; stop, restart, return them."""
+    t = _t(spark, folder)
+    run = run_folder(spark, "stream-estimate")
+    log = _stored_log(spark, folder, "stream-estimate", index=False)
+    job = MonthEstimate(log, OPEN_MONTH, pricing.plan_versions(t.price_plans), join_path(run, "estimate"))
+    for _ in range(2):
+        requests = ingest_stream.request_stream(spark, folder, "ingest_requests.parquet")
+        job.start(requests, ingest_stream.id_stream(spark, folder, "usage_events.parquet"), join_path(run, "checkpoint")).awaitTermination()
+    return job.current()
 
 
 # ---- CRM ---------------------------------------------------------------------------------
@@ -575,6 +586,21 @@ def repair_sync_log(spark: SparkSession, folder: str) -> DataFrame:
     return crm.repair_sync_log(t.sync_log, _reconciled(t))
 
 
+def repair_crm_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Send the CRM what it lacks or has wrong of the stored ledger; a second run sends nothing."""
+    t = _t(spark, folder)
+    run = run_folder(spark, "crm-drift")
+    owners = t.stored_invoices.select(F.col("id").alias("invoice_id"), "customer_id")
+    records = materialize(crm.expected_records(t.stored_invoices, t.stored_invoice_lines.join(owners, "invoice_id")), run, "expected")
+    snapshot = sync_job.CrmSnapshot(spark, join_path(run, "crm_records"))
+    snapshot.replace(t.ledger_crm_records)
+    sent, log = sync_job.repair_drift(records, snapshot, t.ledger_sync_log, SYNC_NOW, join_path(run, "first"))
+    again, _ = sync_job.repair_drift(records, snapshot, log, SYNC_NOW, join_path(run, "second"))
+    if again.count() or spark.read.parquet(join_path(run, "second", "reconciliation_runs")).where("drift > 0").count():
+        raise RuntimeError("the CRM still differs from the ledger after its repair")
+    return sent
+
+
 # ---- reports -----------------------------------------------------------------------------
 
 
@@ -583,6 +609,12 @@ def customer_overview(spark: SparkSession, folder: str) -> DataFrame:
     return reports.customer_overview(t.usage_events, Close(t).invoices)
 
 
+def explain_invoice_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Why does each invoice differ from the customer's invoice of the month before?"""
+    close = Close(_t(spark, folder))
+    return billing.explain_changes(close.calendar, close.billed, close.lines, close.months)
+
+
 def revenue_by_meter_month(spark: SparkSession, folder: str) -> DataFrame:
     return reports.revenue_by_meter_month(Close(_t(spark, folder)).lines)
 

@@ -6,7 +6,10 @@ import datetime as dt
 import hashlib
 import json
 
+from pyspark.sql import functions as F
+
 from ledgerloom.operators import billing, crm, pricing
+from ledgerloom.plans import sync as sync_job
 from ledgerloom.session import materialize, run_folder
 from tests.builders import at, default_plans, events, periods
 
@@ -18,13 +21,12 @@ LOG_SCHEMA = ("entity string, external_id string, payload_hash string, status st
 
 
 def ledger(spark):
+    """Three closes: rowan's July usage is completed twice, larch pays a minimum in September."""
     ev = events(spark, [
-        ("e1", "cust_1", "api_calls", "101", at(2026, 8, 2)),
-        ("e2", "cust_1", "api_calls", "103", at(2026, 8, 4)),
-        ("e3", "cust_1", "api_calls", "50", at(2026, 8, 20), at(2026, 9, 10)),
-        ("e4", "cust_2", "gb_stored", "100", at(2026, 8, 3)),
+        ("r1", "rowan", "api_calls", "12.5", at(2026, 7, 30)), ("r2", "rowan", "api_calls", "7.25", at(2026, 7, 30), at(2026, 8, 31)),
+        ("r3", "rowan", "api_calls", "0.000001", at(2026, 7, 30), at(2026, 9, 30)), ("l1", "larch", "gb_stored", "31", at(2026, 9, 1)),
     ])
-    calendar = billing.billing_calendar(periods(spark, [("2026-08", at(2026, 9, 2)), ("2026-09", at(2026, 10, 2))]))
+    calendar = billing.billing_calendar(periods(spark, [("2026-07", at(2026, 8, 1)), ("2026-08", at(2026, 9, 1)), ("2026-09", at(2026, 10, 1))]))
     months = billing.plan_months(pricing.plan_versions(default_plans(spark)), billing.last_period(calendar))
     lines = materialize(billing.invoice_lines(billing.billed_usage(ev, calendar), months),
                         run_folder(spark, "test-crm"), "lines")
@@ -38,7 +40,7 @@ def records(spark):
 
 def test_usage_summaries_are_cumulative(spark):
     summary = {r["external_id"]: r["quantity"] for r in records(spark).filter("entity = 'Usage_Summary__c'").collect()}
-    assert summary == {"cust_1:api_calls:2026-08": "254.000000", "cust_2:gb_stored:2026-08": "100.000000"}
+    assert summary == {"rowan:api_calls:2026-07": "19.750001", "larch:gb_stored:2026-09": "31.000000"}
 
 
 def test_payload_hash_matches_python_json(spark):
@@ -56,59 +58,65 @@ def test_payload_hash_matches_python_json(spark):
         text = json.dumps(doc, sort_keys=True)
         assert r["payload"] == text
         assert r["payload_hash"] == hashlib.sha256(text.encode()).hexdigest()
-    invoice = [r for r in rows if r["entity"] == crm.INVOICE and r["external_id"] == "inv_2026-08_cust_2"][0]
+    invoice = [r for r in rows if r["entity"] == crm.INVOICE and r["external_id"] == "inv_2026-09_larch"][0]
     assert (invoice["total"], invoice["status"]) == ("27.00", "Finalized")
 
 
 def test_orphan_fails_alone_and_retry_sends_only_failures(spark):
-    recs = records(spark).filter("entity != 'Account' OR external_id != 'cust_2'")
+    recs = records(spark).filter("entity != 'Account' OR external_id != 'larch'")
     snapshot = spark.createDataFrame([], SNAPSHOT_SCHEMA)
     log = spark.createDataFrame([], LOG_SCHEMA)
     delta = crm.sync_delta(recs, log)
     outcomes, merged = crm.upsert_by_external_id(snapshot, delta.select(*crm.RECORD_COLUMNS), NOW)
     got = {(r["entity"], r["external_id"]): r["outcome"] for r in outcomes.collect()}
     failed = {k for k, v in got.items() if v == "failed"}
-    assert failed == {("Usage_Summary__c", "cust_2:gb_stored:2026-08"), ("Invoice__c", "inv_2026-08_cust_2")}
+    assert failed == {("Usage_Summary__c", "larch:gb_stored:2026-09"), ("Invoice__c", "inv_2026-09_larch")}
     assert all(v == "created" for k, v in got.items() if k not in failed)
     assert merged.count() == len(got) - len(failed)
     new_log = crm.update_sync_log(log, delta, outcomes, NOW)
     retry = {(r["entity"], r["external_id"]) for r in crm.sync_delta(recs, new_log).collect()}
     assert retry == failed
     summary = {r["entity"]: (r["records"], r["sent"], r["failed"]) for r in crm.sync_summary(recs, delta, outcomes).collect()}
-    assert summary["Invoice__c"] == (3, 3, 1)
-
-
-def test_tamper_drift_repair(spark):
-    recs = records(spark)
-    log = spark.createDataFrame([], LOG_SCHEMA)
-    delta = crm.sync_delta(recs, log)
-    outcomes, merged = crm.upsert_by_external_id(spark.createDataFrame([], SNAPSHOT_SCHEMA),
-                                                 delta.select(*crm.RECORD_COLUMNS), NOW)
-    log = crm.update_sync_log(log, delta, outcomes, NOW)
-    assert crm.drift_summary(crm.reconcile(recs, merged)).first()["drift"] == 0
-    # made-up edits standing for hand changes in the CRM
-    from pyspark.sql import functions as F
-    tampered = (merged.withColumn("total", F.when(F.col("external_id") == "inv_2026-08_cust_2", F.lit("1.00"))
-                                  .otherwise(F.col("total")))
-                .withColumn("quantity", F.when(F.col("external_id") == "cust_1:api_calls:2026-08", F.lit("254.0000004"))
-                            .otherwise(F.col("quantity"))))
-    reconciled = crm.reconcile(recs, tampered)
-    states = {r["external_id"]: (r["state"], r["mismatched_fields"]) for r in reconciled.collect()}
-    assert states["inv_2026-08_cust_2"] == ("mismatched", ["total"])
-    assert states["cust_1:api_calls:2026-08"] == ("clean", [])
-    drift = crm.drift_summary(reconciled).first()
-    assert (drift["drift"], drift["mismatched"], drift["missing"]) == (1, 1, 0)
-    assert drift["ledger_total_cents"] - drift["crm_total_cents"] == 2700 - 100
-    repaired = crm.repair_sync_log(log, reconciled)
-    resend = crm.sync_delta(recs, repaired)
-    assert [r["external_id"] for r in resend.collect()] == ["inv_2026-08_cust_2"]
-    outcomes, fixed = crm.upsert_by_external_id(tampered, resend.select(*crm.RECORD_COLUMNS), NOW)
-    assert crm.drift_summary(crm.reconcile(recs, fixed)).first()["drift"] == 0
+    assert summary["Invoice__c"] == (4, 4, 1)
+
+
+def test_repair_sends_again_exactly_what_drifted(spark):
+    """A CRM in which one record of each kind was changed or lost, and one that the ledger doesn't know."""
+    run = run_folder(spark, "test-drift")
+    recs = materialize(records(spark), run, "records")
+    crm_table, log = sync_job.CrmSnapshot(spark, f"{run}/crm", parts=50), spark.createDataFrame([], LOG_SCHEMA)
+    sent, log = sync_job.repair_drift(recs, crm_table, log, NOW, f"{run}/0")
+    assert {r["state"] for r in sent.collect()} == {"missing"} and sent.count() == recs.count() == 8
+    stranger = spark.createDataFrame([("Account", "birch", None, "Birch", None, None, None, None, None, "x1", NOW)], SNAPSHOT_SCHEMA)
+    changed = (crm_table.read().where("external_id != 'larch:gb_stored:2026-09'").unionByName(stranger)
+               .withColumn("name", F.when(F.col("external_id") == "rowan", "ROWAN").otherwise(F.col("name")))
+               .withColumn("status", F.when(F.col("external_id") == "inv_2026-08_rowan", "Void").otherwise(F.col("status")))
+               .withColumn("quantity", F.concat("quantity", F.lit("0000"))))  # other text, the same number
+    crm_table.replace(materialize(changed, run, "changed"))
+    parts = crm_table.version()[1]
+    failed = log.withColumn("status", F.when(F.col("external_id") == "inv_2026-07_rowan", "failed").otherwise(F.col("status")))
+    sent, log = sync_job.repair_drift(recs, crm_table, failed, NOW, f"{run}/1")
+    assert {r["external_id"]: r["state"] for r in sent.collect()} == {
+        "rowan": "mismatched", "inv_2026-08_rowan": "mismatched", "larch:gb_stored:2026-09": "missing", "inv_2026-07_rowan": "clean"}
+    runs = spark.read.parquet(f"{run}/1/reconciliation_runs").orderBy("id").collect()
+    assert [(r["checked"], r["missing"], r["mismatched"]) for r in runs] == [(8, 1, 2), (8, 0, 0)]
+    rewritten = {part for part, v in crm_table.version()[1].items() if parts.get(part) != v}
+    assert len(rewritten) <= 4 < len(parts) and crm_table.read().where("external_id = 'birch'").count() == 1
+    assert sync_job.repair_drift(recs, crm_table, log, NOW, f"{run}/2")[0].count() == 0
 
 
 def test_missing_and_case_sensitive_names(spark):
     recs = records(spark).filter("entity = 'Account'")
-    snapshot = spark.createDataFrame(
-        [("Account", "cust_1", None, "CUST_1", None, None, None, None, None, "001", at(2026, 9, 1))], SNAPSHOT_SCHEMA)
+    snapshot = spark.createDataFrame([("Account", "larch", None, "LARCH", None, None, None, None, None, "001", NOW)], SNAPSHOT_SCHEMA)
     states = {r["external_id"]: (r["state"], r["mismatched_fields"]) for r in crm.reconcile(recs, snapshot).collect()}
-    assert states == {"cust_1": ("mismatched", ["name"]), "cust_2": ("missing", [])}
+    assert states == {"larch": ("mismatched", ["name"]), "rowan": ("missing", [])}
+
+
+def test_bulk_csv_quotes_what_needs_it(spark):
+    record = spark.createDataFrame([("Account", 'a "b", c', None, "x\ny", None, None, None, None, None), ("Invoice__c", "i1", "plain", None, None, "2026-07", None, "1.00", None)],
+                                   ", ".join(f"{c} string" for c in crm.RECORD_COLUMNS))
+    folder = run_folder(spark, "test-csv")
+    lines = {r["entity"]: (r["upload_order"], r["csv_line"]) for r in sync_job.export_bulk_csv(record, folder).collect()}
+    assert lines == {"Account": (1, '"a ""b"", c","x\ny"'), "Invoice__c": (3, "i1,plain,2026-07,1.00,")}
+    written = spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(f"{folder}/Account").first()
+    assert tuple(written) == ('a "b", c', "x\ny")

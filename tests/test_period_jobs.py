@@ -69,6 +69,25 @@ def test_overcharge_equals_a_close_without_the_repeats(spark, closed):
     assert rows == {"inv_2026-08_fir": (4200, 1), "inv_2026-09_fir": (0, 0), "inv_2026-10_oak": (0, 0)}
 
 
+def test_changes_between_invoices_are_explained(spark):
+    """October's price of gb_stored doubles; api_calls only changes in usage and late events."""
+    dearer = spark.createDataFrame([(20, "gb_stored", "flat", "0.062", None, 2700, dt.date(2026, 10, 1), at(2026, 9, 1))], PLAN_SCHEMA)
+    plans = default_plans(spark).unionByName(dearer)
+    used = events(spark, [
+        ("1", "fir", "gb_stored", "1000", at(2026, 9, 5)), ("2", "fir", "gb_stored", "2000", at(2026, 10, 5)),
+        ("3", "fir", "api_calls", "100", at(2026, 9, 5)), ("4", "fir", "api_calls", "10", at(2026, 9, 6), at(2026, 10, 9)),
+        ("5", "oak", "api_calls", "1", at(2026, 8, 6)),
+    ])
+    calendar = billing.billing_calendar(periods(spark, MONTHS))
+    billed, months = billing.billed_usage(used, calendar), billing.plan_months(pricing.plan_versions(plans), "2026-10")
+    found = {(r["period"], r["customer_id"], r["meter"]): tuple(r)[3:] for r in
+             billing.explain_changes(calendar, billed, billing.invoice_lines(billed, months), months).collect()}
+    assert found == {
+        ("2026-09", "oak", "api_calls"): (15, 0, -15, 0, 0),
+        ("2026-09", "fir", "gb_stored"): (0, 3100, 3100, 0, 0), ("2026-09", "fir", "api_calls"): (0, 1500, 1500, 0, 0),
+        ("2026-10", "fir", "gb_stored"): (3100, 12400, 3100, 6200, 0), ("2026-10", "fir", "api_calls"): (1500, 150, -1500, 0, 150)}
+
+
 def test_sync_sends_what_a_close_changed(spark, closed):
     records = crm.records_by_close(closed.invoices(), closed.lines(), as_of_close=True)
     root = run_folder(spark, "test-sync")
