@@ -40,13 +40,15 @@ def _close(events: DataFrame, periods: DataFrame, versions_for, name: str,
     return lines, billing.invoices(lines)
 
 
+def _known_then(price_plans: DataFrame):
+    return lambda calendar: pricing.versions_known_at(pricing.plan_versions(price_plans), calendar)
+
+
 def close_as_billed(events: DataFrame, price_plans: DataFrame, periods: DataFrame,
                     billed: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """``(lines, invoices)`` as each close billed them: every period priced only with plan
     versions created at or before its own cutoff."""
-    return _close(events, periods,
-                  lambda cal: pricing.versions_known_at(pricing.plan_versions(price_plans), cal), "close-as-billed",
-                  billed)
+    return _close(events, periods, _known_then(price_plans), "close-as-billed", billed)
 
 
 def close_now(events: DataFrame, price_plans: DataFrame, periods: DataFrame,
@@ -55,6 +57,42 @@ def close_now(events: DataFrame, price_plans: DataFrame, periods: DataFrame,
     return _close(events, periods, lambda cal: pricing.plan_versions(price_plans), "close-now", billed)
 
 
+def reached_invoices(billed: DataFrame, old: DataFrame, new: DataFrame) -> DataFrame:
+    """``customer_id, period`` of the invoices that bill usage of a meter and month whose plan version differs
+    between two plan tables (``billing.plan_months``). Versions are never edited, so any other invoice comes
+    out the same under both."""
+    cells = billed.withColumn("month", F.col("usage_period"))
+    for months, name in ((old, "_old"), (new, "_new")):
+        keys = ["meter", "month", "period"] if "period" in months.columns else ["meter", "month"]
+        cells = cells.join(months.select(*keys, F.col("plan_id").alias(name)), keys, "left")
+    return cells.where(~F.col("_old").eqNullSafe(F.col("_new"))).select("customer_id", "period").distinct()
+
+
+def close_changed(billed: DataFrame, lines: DataFrame, invoices: DataFrame, old: DataFrame, new: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """``(lines, invoices)`` under the plan table ``new``, given those under ``old``: only invoices that a
+    changed plan version reaches are priced and hashed again; all others are taken over."""
+    invoice = ["customer_id", "period"]
+    reached = materialize(reached_invoices(billed, old, new), folder, "reached")
+    # late usage is priced on top of what earlier closes billed of its month, so a customer's cells stay together
+    cells = billed.join(reached.select("customer_id").distinct(), "customer_id", "left_semi")
+    priced = materialize(billing.invoice_lines(cells, new).join(reached, invoice, "left_semi"), folder, "priced_again")
+    kept = [table.join(reached, invoice, "left_anti").select(*table.columns) for table in (lines, invoices)]
+    return kept[0].unionByName(priced), kept[1].unionByName(billing.invoices(priced))
+
+
+def as_billed_and_now(events: DataFrame, price_plans: DataFrame, periods: DataFrame) -> tuple[tuple[DataFrame, DataFrame], tuple[DataFrame, DataFrame]]:
+    """:func:`close_as_billed` and :func:`close_now`, from one pass over the events and with only those
+    invoices priced twice that plan versions created after their close reach."""
+    folder, calendar = run_folder(events.sparkSession, "rerate"), billing.billing_calendar(periods)
+    billed = billed_once(events, periods)
+    last = billing.last_period(calendar)
+    old, new = (materialize(billing.plan_months(versions, last), folder, name) for versions, name in (
+        (_known_then(price_plans)(calendar), "plans_then"), (pricing.plan_versions(price_plans), "plans_now")))
+    lines = materialize(billing.invoice_lines(billed, old), folder, "lines")
+    invoices = materialize(billing.invoices(lines), folder, "invoices")
+    return (lines, invoices), close_changed(billed, lines, invoices, old, new, folder)
+
+
 def require_closed(periods: DataFrame, wanted: list[str] | None) -> None:
     if not wanted:
         return
@@ -111,14 +149,15 @@ def rerate_with_plans(events: DataFrame, periods: DataFrame, price_plans: DataFr
     scratch = run_folder(events.sparkSession, "rerate")
     billed = billed_once(events, periods).where(F.col("period") <= period)
 
-    def lines_under(plans: DataFrame, name: str) -> DataFrame:
-        lines = billing.invoice_lines(billed, billing.plan_months(pricing.plan_versions(plans), period))
-        wanted = F.col("invoice_id") == invoice_id if invoice_id else F.col("period") == period
-        return materialize(lines.where(wanted), scratch, name)
-
-    old, new = lines_under(price_plans, "old"), lines_under(new_plans, "new")
+    months = [materialize(billing.plan_months(pricing.plan_versions(plans), period), scratch, name)
+              for plans, name in ((price_plans, "old_plans"), (new_plans, "new_plans"))]
+    wanted = F.col("invoice_id") == invoice_id if invoice_id else F.col("period") == period
+    old = materialize(billing.invoice_lines(billed, months[0]).where(wanted), scratch, "old")
+    before = materialize(billing.invoices(old), scratch, "invoices")
+    new, after = close_changed(billed, old, before, *months, scratch)
+    new, after = new.where(wanted), after.where(F.col("id") == invoice_id if invoice_id else F.col("period") == period)
     changed = diff_invoice_lines(old, new).groupBy(F.col("invoice_id").alias("id")).agg(F.count("*").cast("int").alias("changed_lines"))
-    return rerate(billing.invoices(old), billing.invoices(new)).join(changed, "id", "left").select(
+    return rerate(before, after).join(changed, "id", "left").select(
         "id", "customer_id", F.col("old_total").alias("old_cents"), F.col("new_total").alias("new_cents"), "delta_cents", "identical",
         F.coalesce("changed_lines", F.lit(0)).alias("changed_lines"))
 

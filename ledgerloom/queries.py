@@ -211,11 +211,8 @@ def close_periods(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _both_closes(t: Tables) -> tuple[tuple[DataFrame, DataFrame], tuple[DataFrame, DataFrame]]:
-    """The ledger as billed and as re-rated now, from one pass over the events."""
-    billed = rerate_job.billed_once(t.usage_events, t.billing_periods)
-    stored = rerate_job.close_as_billed(t.usage_events, t.price_plans, t.billing_periods, billed)
-    recomputed = rerate_job.close_now(t.usage_events, t.price_plans, t.billing_periods, billed)
-    return stored, recomputed
+    """The ledger as billed and as re-rated now."""
+    return rerate_job.as_billed_and_now(t.usage_events, t.price_plans, t.billing_periods)
 
 
 def _rerate(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,23 +16,25 @@ EXTERNAL_ID_FIELD = {ACCOUNT: ACCOUNT_EXT_ID, USAGE: USAGE_EXT_ID, INVOICE: INVO
 
 #: One CSV record: line breaks within quotes belong to it.
 _RECORD = r'(?:[^"\r\n]++|"(?:[^"]++|"")*+")++'
-#: Fields that a record may have, at most.
-MAX_FIELDS = 32
+#: One field of a record that ends in a comma.
+_FIELD = r'((?:[^",]++|"(?:[^"]++|"")*+")*+),'
+
+
+def _fields(record: str) -> F.Column:
+    """The values of a CSV record, however many, without their quotes."""
+    def unquoted(value: F.Column) -> F.Column:
+        return F.when(value.startswith('"'), F.regexp_replace(F.regexp_extract(value, r'(?s)^"(.*)"\z', 1), '""', '"')).otherwise(value)
+
+    return F.transform(F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD), F.lit(1)), unquoted)
 
 
 def result_rows(bulk_results: DataFrame) -> DataFrame:
     """One row per record of each result file: ``file_id, row_no, job_id, entity, result, external_id,
     sf_id, sf_created, sf_error``; empty values are null."""
-    schema = ", ".join(f"c{k} string" for k in range(MAX_FIELDS))
-
-    def fields(record: str) -> F.Column:
-        parsed = F.from_csv(record, F.lit(schema), {"quote": '"', "escape": '"', "maxCharsPerColumn": "-1"})
-        return F.array(*[parsed[f"c{k}"] for k in range(MAX_FIELDS)])
-
     records = F.regexp_extract_all("body", F.lit(_RECORD), F.lit(0))
     rows = (bulk_results.select("file_id", "job_id", "entity", "result", records.alias("records"))
             .select("file_id", "job_id", "entity", "result", F.get("records", 0).alias("head"), F.posexplode("records").alias("row_no", "record"))
-            .where("row_no > 0").select("*", fields("head").alias("names"), fields("record").alias("values")))
+            .where("row_no > 0").select("*", _fields("head").alias("names"), _fields("record").alias("values")))
 
     def value(name: F.Column) -> F.Column:
         found = F.get("values", F.array_position("names", name).cast("int") - 1)

@@ -19,3 +19,10 @@ def test_outcomes(spark):
     assert got == {
         "a": ("001", True, True, None), "b": (None, False, False, 'bad "name",\nsee log'), "c": (None, True, True, None),
         "d": (None, False, False, None), "e": (None, False, False, "not processed")}
+
+
+def test_wide_files_and_quoted_fields(spark):
+    extra = ",".join(f"Field_{k}__c" for k in range(60))
+    body = f'sf__Id,{extra},"sf__Created",Billing_Customer_Id__c\r\n001,{"," * 59}"a, ""b""",true,"x,\n""y"""\r\n002,{"," * 60}false,'
+    results = spark.createDataFrame([(1, 1, "Account", "successful", body)], "file_id bigint, job_id bigint, entity string, result string, body string")
+    assert [(r["sf_id"], r["sf_created"], r["external_id"]) for r in result_rows(results).collect()] == [("001", "true", 'x,\n"y"'), ("002", "false", None)]

@@ -90,6 +90,7 @@ def test_stored_ids_are_not_stored_again(spark):
     reqs = _requests(spark, [batch(_event(1), _event(2))])
     new = ingest.new_events(reqs, stored).collect()
     assert [r["event_id"] for r in new] == ["evt-2"]
+    assert [(r["event_id"], r["quantity"]) for r in ingest.lookup_resent_events(reqs, stored).collect()] == [("evt-1", 2)]
     conflicts = ingest.resend_conflicts(reqs, stored).collect()
     assert [(r["event_id"], r["copies"], r["payloads"], r["kept_quantity"]) for r in conflicts] == [
         ("evt-1", 2, 2, Decimal("2"))]

@@ -8,8 +8,9 @@ import json
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
-from ledgerloom.operators import billing, crm, ingest, pricing
+from ledgerloom.operators import billing, crm, ingest, pricing, reports
 from ledgerloom.plans import ledger as ledger_job
 from ledgerloom.plans import rerate as rerate_job
 from ledgerloom.plans import sync as sync_job
@@ -153,6 +154,35 @@ def test_rerate_one_period_or_invoice_under_new_prices(spark):
         rerate_job.rerate_with_plans(log(spark), periods(spark, MONTHS), plans, grown, period="2026-11")
 
 
+def test_only_reached_invoices_are_priced_again(spark):
+    """A version for September, created after all closes, also changes October's late usage of September."""
+    plans = default_plans(spark).unionByName(spark.createDataFrame(
+        [(30, "api_calls", "flat", "1", None, 0, dt.date(2026, 9, 1), at(2026, 12, 1)), (31, "api_calls", "flat", "0.5", None, 0, dt.date(2026, 10, 1), at(2026, 8, 9))], PLAN_SCHEMA))
+    used = events(spark, [("1", "fir", "api_calls", "9", at(2026, 8, 5)), ("2", "fir", "api_calls", "8", at(2026, 9, 5)), ("3", "oak", "gb_stored", "7", at(2026, 9, 5)),
+                          ("4", "oak", "api_calls", "6", at(2026, 9, 5), at(2026, 10, 9)), ("5", "elm", "api_calls", "5", at(2026, 10, 5))])
+    cal = periods(spark, MONTHS)
+    (lines, stored), (new_lines, now) = rerate_job.as_billed_and_now(used, plans, cal)
+    full_lines, full = rerate_job.close_now(used, plans, cal)
+    assert hashes(stored) == hashes(rerate_job.close_as_billed(used, plans, cal)[1]) and hashes(now) == hashes(full)
+    assert new_lines.exceptAll(full_lines).count() == 0 == full_lines.exceptAll(new_lines).count()
+    months = [billing.plan_months(v, "2026-10") for v in (
+        pricing.versions_known_at(pricing.plan_versions(plans), billing.billing_calendar(cal)), pricing.plan_versions(plans))]
+    reached = rerate_job.reached_invoices(rerate_job.billed_once(used, cal), *months)
+    assert {tuple(r) for r in reached.collect()} == {("fir", "2026-09"), ("oak", "2026-10")}
+
+
+def test_overviews(spark, closed):
+    rows = {r["customer_id"]: (r["meters"], r["last_received_at"], r["invoices"]) for r in reports.customer_overview(log(spark), closed.invoices()).collect()}
+    assert rows == {"fir": (1, dt.datetime(2026, 9, 20), 2), "oak": (1, dt.datetime(2026, 11, 1, 0, 5), 1)}
+    records = crm.expected_records(closed.invoices(), closed.lines())
+    snapshot = records.where("external_id != 'inv_2026-09_fir'").withColumn("meter", F.when(F.col("period") == "2026-10", "other").otherwise(F.col("meter")))
+    summary = billing.close_summary(billing.billing_calendar(periods(spark, MONTHS)), closed.invoices(), closed.lines())
+    found = {r["period"]: (r["invoices"], r["drift"]) for r in reports.period_overview(summary, crm.reconcile(records, snapshot)).collect()}
+    assert found == {"2026-08": (1, 0), "2026-09": (1, 1), "2026-10": (1, 1)}
+    runs = spark.createDataFrame([(1, "2026-08", 5), (2, "2026-09", 6), (3, "2026-08", 7)], "id bigint, period string, drift int")
+    assert {(r["period"], r["id"], r["drift"]) for r in reports.latest_reconciliation(runs).collect()} == {("2026-08", 3, 7), ("2026-09", 2, 6)}
+
+
 def test_retry_looks_at_the_latest_upload_only(spark):
     uploads = spark.createDataFrame([(1, "x", "old"), (2, "x", "new"), (3, "y", "same"), (4, "y", "same")], "upload_id bigint, external_id string, payload string")
     outcomes = spark.createDataFrame([(1, "Account", "x", False, "e1"), (2, "Account", "x", True, None), (3, "Account", "y", True, None),
