@@ -6,8 +6,9 @@ The most frequent distinct words of the corpus are folded once, ahead; a documen
 folds only its other words. The rank table and the words folded ahead are values that Spark sends
 along with the tasks. Which words were folded ahead changes the speed, never the result.
 
-Bytes are held as characters U+0000 to U+00FF ("byte characters"), so that any part of a
-character is a valid string.
+The fold works on token ids: a token's id is its rank, so the best rank among neighbours is the id of what
+they become. Where bytes are text, they are characters U+0000 to U+00FF ("byte characters"), so that any
+part of a character is a valid string.
 """
 
 from __future__ import annotations
@@ -28,8 +29,8 @@ SPACE = r"\t-\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{
 SPLIT = (rf"'(?:[stmd]|re|ve|ll)| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N}}]+"
          rf"|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 
-#: Distinct words folded ahead, and the longest that may be among them, in characters.
-WORDS_AHEAD = 2**18
+#: Distinct words folded ahead at most, and the longest that may be among them, in characters.
+WORDS_AHEAD = 2**20
 LONGEST_AHEAD = 32
 #: Entries of one bucket of a lookup table, about. Spark searches a map entry by entry.
 BUCKET_ENTRIES = 2
@@ -37,10 +38,10 @@ BUCKET_ENTRIES = 2
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Lookup tables of one row each: rank by token, token by rank, and ids by word."""
+    """Lookup tables of one row each: what words are folded by, token by id, and ids by word."""
 
     ranks: DataFrame
-    rank_buckets: int
+    buckets: tuple[int, int]
     tokens: DataFrame
     words: DataFrame
     word_buckets: int
@@ -64,17 +65,35 @@ def _buckets(entries: int) -> int:
 
 def _lookup_table(pairs: DataFrame, key: str, value: str, buckets: int) -> DataFrame:
     """One row and column: an array of ``buckets`` maps, each key in the one its hash names."""
-    kind = pairs.schema[value].dataType.simpleString()
+    kinds = ",".join(pairs.schema[name].dataType.simpleString() for name in (key, value))
     entry = F.struct(F.col(key).alias("key"), F.col(value).alias("value"))
     filled = pairs.groupBy(F.pmod(F.xxhash64(key), F.lit(buckets)).alias("bucket")).agg(
         F.map_from_entries(F.collect_list(entry)).alias("entries"))
     every = pairs.sparkSession.range(buckets).select(F.col("id").alias("bucket"))
-    none = F.expr(f"cast(map() as map<string,{kind}>)")
+    none = F.expr(f"cast(map() as map<{kinds}>)")
     return every.join(filled, "bucket", "left").select("bucket", F.coalesce("entries", none).alias("entries")).agg(
         F.sort_array(F.collect_list(F.struct("bucket", F.map_entries("entries").alias("entries")))).alias("all")).select(
         F.transform("all.entries", lambda e: F.map_from_entries(e)).alias("table"))
 
 
+def _joint(left: Column, right: Column) -> Column:
+    """Two neighbouring token ids as one number."""
+    return left.cast("bigint") * 2**32 + right
+
+
+def _rank_tables(pairs: DataFrame) -> tuple[DataFrame, tuple[int, int]]:
+    """One row and column with ``bytes`` (token id of each byte), ``whole`` (id by token) and ``joined`` (id
+    by the two tokens it can be joined from), and the buckets of the latter two."""
+    parts = pairs.select("id", F.posexplode(F.split("token", "")).alias("at", "_")).where("at > 0").join(pairs, "id").select(
+        F.col("id").alias("joined"), F.expr("left(token, at)").alias("left"), F.expr("substring(token, at + 1)").alias("right"))
+    tokens = F.broadcast(pairs)  # a vocabulary: a few megabytes at most
+    splits = parts.join(tokens.toDF("left", "l"), "left").join(tokens.toDF("right", "r"), "right").select(_joint(F.col("l"), F.col("r")).alias("pair"), "joined")
+    buckets = _buckets(pairs.count()), _buckets(splits.count())
+    single = pairs.where("char_length(token) = 1").agg(F.sort_array(F.collect_list(F.struct(F.ascii("token").alias("byte"), "id"))).alias("all"))
+    tables = [single.select("all.id"), _lookup_table(pairs, "token", "id", buckets[0]), _lookup_table(splits, "pair", "joined", buckets[1])]
+    return pairs.sparkSession.range(1).select(F.struct(*[t.scalar().alias(name) for t, name in zip(tables, ("bytes", "whole", "joined"))]).alias("ranks")), buckets
+
+
 def _with(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body`` of a value that is computed once."""
     return F.get(F.transform(F.array(value), body), 0)
@@ -84,42 +103,41 @@ def _find(table: Column, buckets: int, key: Column) -> Column:
     return F.get(table, F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int"))[key]
 
 
-def fold_word(word: Column, ranks: Column, buckets: int) -> Column:
+def fold_word(word: Column, ranks: Column, buckets: tuple[int, int]) -> Column:
     """The token ids of one word, by merging its bytes in the order of the ranks.
 
-    The fold's state is the word's tokens and, for each, the rank of the token joined with the next
-    one. A step merges the best pair and looks up only its two new neighbours. Its time grows with the
-    square of a word's length, which matters only for unbroken words of many thousand letters.
+    The fold's state is the word's token ids and, for each, the id of the token joined with the next one. A
+    step merges the best pair and looks up only its two new neighbours. Its time grows with the square of a
+    word's length, which matters only for unbroken words of many thousand letters.
     """
     none = F.lit(2**31 - 1)
 
     def rank(left: Column, right: Column) -> Column:
-        return _with(F.concat(left, right), lambda joint: F.coalesce(_find(ranks, buckets, joint), none))
+        return F.coalesce(_find(ranks["joined"], buckets[1], _joint(left, right)), none)
 
     def merge(state: Column, _: Column) -> Column:
         tokens, joined = state["tokens"], state["joined"]
 
-        def at_best(at: Column) -> Column:
-            def put(new: Column) -> Column:
-                before = F.when(at > 1, F.array(rank(F.get(tokens, at - 2), new))).otherwise(F.slice(joined, 1, 0))
-                return F.struct(
-                    F.concat(F.slice(tokens, F.lit(1), at - 1), F.array(new), F.slice(tokens, at + 2, F.size(tokens))).alias("tokens"),
-                    F.concat(F.slice(joined, F.lit(1), F.greatest(at - 2, F.lit(0))), before, F.array(rank(new, F.get(tokens, at + 1))),
-                             F.slice(joined, at + 2, F.size(tokens))).alias("joined"))
+        def at_best(best: Column, at: Column) -> Column:  # tokens at - 1 and at, counted from 0, become one
+            def shifted(values: Column, new: Callable[[Column, Column], Column]) -> Column:
+                return F.transform(F.slice(values, F.lit(1), F.size(values) - 1), lambda value, k: F.when(k < at - 2, value).when(
+                    k >= at, F.get(values, k + 1)).otherwise(new(value, k)))
 
-            return _with(F.concat(F.get(tokens, at - 1), F.get(tokens, at)), put)
+            return F.struct(
+                shifted(tokens, lambda token, k: F.when(k == at - 1, best).otherwise(token)).alias("tokens"),
+                shifted(joined, lambda _, k: F.when(k == at - 1, rank(best, F.get(tokens, at + 1))).otherwise(
+                    rank(F.get(tokens, at - 2), best))).alias("joined"))
 
         return _with(F.array_min(joined), lambda best: F.when(best == none, state).otherwise(
-            _with(F.array_position(joined, best).cast("int"), at_best)))
+            _with(F.array_position(joined, best).cast("int"), lambda at: at_best(best, at))))
 
     def folded(letters: Column) -> Column:
-        start = _with(F.split(letters, ""), lambda tokens: F.struct(tokens.alias("tokens"), F.transform(
-            tokens, lambda token, at: rank(token, F.get(tokens, at + 1))).alias("joined")))
-        end = F.aggregate(F.sequence(F.lit(2), F.char_length(letters)), start, merge, lambda state: state["tokens"])
-        return F.transform(end, lambda token: _find(ranks, buckets, token))
+        tokens = F.transform(F.split(letters, ""), lambda letter: F.get(ranks["bytes"], F.ascii(letter)))
+        start = _with(tokens, lambda ids: F.struct(ids.alias("tokens"), F.transform(ids, lambda i, at: rank(i, F.get(ids, at + 1))).alias("joined")))
+        return F.aggregate(F.sequence(F.lit(2), F.char_length(letters)), start, merge, lambda state: state["tokens"])
 
     whole = F.decode(F.encode(word, "UTF-8"), "ISO-8859-1")
-    return _with(whole, lambda letters: _with(_find(ranks, buckets, letters), lambda token: F.when(
+    return _with(whole, lambda letters: _with(_find(ranks["whole"], buckets[0], letters), lambda token: F.when(
         token.isNotNull(), F.array(token)).otherwise(folded(letters))))
 
 
@@ -127,22 +145,34 @@ def words_of(text: str) -> Column:
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(SPLIT), F.lit(0))
 
 
+def frequent_words(documents: DataFrame, most: int, folder: str) -> DataFrame:
+    """The distinct words (``word``) that occur at least so often that there are no more than ``most``."""
+    counted = materialize(documents.select(F.explode(words_of("text")).alias("word")).groupBy("word").count()
+                          .where(F.char_length("word") <= LONGEST_AHEAD), folder, "counts")
+    above, least = 0, 2**63 - 1
+    # as many rows as there are different counts: far fewer than words
+    for row in counted.groupBy("count").agg(F.count("*").alias("words")).orderBy(F.desc("count")).toLocalIterator():
+        above += row["words"]
+        if above > most:
+            break
+        least = row["count"]
+    return counted.where(F.col("count") >= least).select("word")
+
+
 def vocabulary(documents: DataFrame, rank_file: str, words_ahead: int = WORDS_AHEAD) -> Vocabulary:
-    """Read the ranks and fold the ``words_ahead`` most frequent distinct words of all documents."""
+    """Read the ranks and fold the most frequent distinct words of all documents, ``words_ahead`` at most."""
     spark = documents.sparkSession
     folder = run_folder(spark, "byte-bpe")
-    pairs = read_ranks(spark, rank_file)
-    rank_buckets = _buckets(pairs.count())
-    ranks = materialize(_lookup_table(pairs, "token", "id", rank_buckets), folder, "ranks")
+    pairs = materialize(read_ranks(spark, rank_file), folder, "pairs")
+    ranks, buckets = _rank_tables(pairs)
+    ranks = materialize(ranks, folder, "ranks")
     tokens = materialize(pairs.agg(F.sort_array(F.collect_list(F.struct("id", "token"))).alias("all")).select("all.token"), folder, "tokens")
-    frequent = (documents.select(F.explode(words_of("text")).alias("word")).groupBy("word").count()
-                .where(F.char_length("word") <= LONGEST_AHEAD).orderBy(F.desc("count"), "word").limit(words_ahead).select("word"))
-    words = materialize(frequent, folder, "frequent").repartition(spark.sparkContext.defaultParallelism * 4)
-    ids = _with(F.col("table"), lambda table: fold_word(F.col("word"), table, rank_buckets))
+    words = frequent_words(documents, words_ahead, folder).repartition(spark.sparkContext.defaultParallelism * 4)
+    ids = _with(F.col("table"), lambda table: fold_word(F.col("word"), table, buckets))
     words = materialize(words.select("word", ranks.scalar().alias("table")).select("word", ids.alias("ids")), folder, "folded")
     word_buckets = _buckets(words.count())
     table = materialize(_lookup_table(words, "word", "ids", word_buckets), folder, "words")
-    return Vocabulary(ranks, rank_buckets, tokens, table, word_buckets)
+    return Vocabulary(ranks, buckets, tokens, table, word_buckets)
 
 
 def encode(documents: DataFrame, known: Vocabulary, text: str = "text") -> DataFrame:
@@ -152,7 +182,7 @@ def encode(documents: DataFrame, known: Vocabulary, text: str = "text") -> DataF
     they are never written into rows.
     """
     ids = _with(F.col("tables"), lambda t: F.flatten(F.transform(words_of(text), lambda word: F.coalesce(
-        _find(t["words"], known.word_buckets, word), fold_word(word, t["ranks"], known.rank_buckets)))))
+        _find(t["words"], known.word_buckets, word), fold_word(word, t["ranks"], known.buckets)))))
     tables = F.struct(known.ranks.scalar().alias("ranks"), known.words.scalar().alias("words"))
     return documents.select("doc_id", text, tables.alias("tables")).select("doc_id", ids.alias("ids"))
 
