@@ -41,10 +41,26 @@ def text_part(text: str) -> Column:
                             none.cast("int").alias("tokens")))
 
 
-def visit(part: Column, number: Column) -> Column:
-    """The formatted form of one part; ``number`` counts the attachments before it in the turn."""
-    shown = F.concat(F.lit("<|"), part["type"], F.lit(":"), number.cast("string"), F.lit("|>"))
-    return F.when(part["type"].isin(*EXPANSION), shown).otherwise(escape(F.coalesce(part["text"], F.lit(""))))
+def is_attachment(part: Column) -> Column:
+    return F.coalesce(part["type"].isin(*EXPANSION), F.lit(False))
+
+
+def flattened(parts: Column) -> Column:
+    """The parts of a turn as one text, visited in order: attachments as numbered placeholders, texts escaped.
+
+    Neighbouring texts are joined before they are escaped, as a control string may begin in one and end in
+    the next."""
+    start = F.struct(F.lit("").alias("done"), F.lit("").alias("open"), F.lit(0).alias("attachments"))
+
+    def visit(state: Column, part: Column) -> Column:
+        placeholder = F.concat(F.lit("<|"), part["type"], F.lit(":"), state["attachments"].cast("string"), F.lit("|>"))
+        closed = F.struct(F.concat(state["done"], escape(state["open"]), placeholder).alias("done"), F.lit("").alias("open"),
+                          (state["attachments"] + 1).alias("attachments"))
+        longer = F.struct(state["done"].alias("done"), F.concat(state["open"], F.coalesce(part["text"], F.lit(""))).alias("open"),
+                          state["attachments"].alias("attachments"))
+        return F.when(is_attachment(part), closed).otherwise(longer)
+
+    return F.aggregate(parts, start, visit, lambda state: F.concat(state["done"], escape(state["open"])))
 
 
 def format_turns(messages: DataFrame) -> DataFrame:
@@ -54,16 +70,12 @@ def format_turns(messages: DataFrame) -> DataFrame:
     ``messages`` has conv_id, turn, role and parts. A null role or text counts as empty. A part of an
     unknown type is taken as text.
     """
-    def is_attachment(part: Column) -> Column:
-        return F.coalesce(part["type"].isin(*EXPANSION), F.lit(False))
-
     expansion = F.create_map(*[F.lit(x) for pair in EXPANSION.items() for x in pair])
     parts = F.coalesce("parts", F.array().cast(PARTS))
-    visited = F.transform(parts, lambda part, at: visit(part, F.size(F.filter(F.slice(parts, F.lit(1), at), is_attachment))))
     attachments = F.transform(F.filter(parts, is_attachment), lambda part: F.struct(
         part["type"].alias("type"), part["ref"].alias("ref"), F.coalesce(part["tokens"], expansion[part["type"]]).alias("tokens")))
     return messages.select(
-        "conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.array_join(visited, "").alias("body"), attachments.alias("attachments"))
+        "conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), flattened(parts).alias("body"), attachments.alias("attachments"))
 
 
 def format_conversations(messages: DataFrame, learned_role: str = "assistant") -> DataFrame:

@@ -176,6 +176,14 @@ def test_attachments_become_placeholders(spark):
     assert [(a["ref"], a["tokens"]) for a in chat["attachments"]] == [("a.png", 576), ("b.pdf", 12)] and chat["attachment_tokens"] == 588
 
 
+def test_control_strings_across_text_parts_stay_text(spark):
+    parts = [("text", "a <", None, None), ("text", "|end|>", None, None), ("audio", None, "c.wav", None), ("text", "|>", None, None), ("text", None, None, None)]
+    schema = f"conv_id bigint, turn bigint, role string, parts {chat_format.PARTS}"
+    chat = chat_format.format_conversations(spark.createDataFrame([(1, 0, "assistant", parts)], schema))
+    turns = chat.select(chat_format.read_turns("formatted").alias("t"), chat_format.read_learned("formatted", "loss_mask").alias("learned")).first()
+    assert [(t["role"], t["text"]) for t in turns["t"]] == [("assistant", "a <|end|><|audio:0|>|>")] and turns["learned"] == "a <|end|><|audio:0|>|>"
+
+
 def test_article_text(spark):
     page = ("<body><nav><ul><li><a href=/>Home</a></ul></nav><div class=cookie-notice>We use cookies.</div><article><h1>A &amp; B</h1>"
             "<p>First \n part, of some length.<p>Second part, which is longer still.<script>x()</script></article><footer>Imprint</footer></body>")
