@@ -20,6 +20,7 @@ from ledgerloom.plans import rerate as rerate_job
 from ledgerloom.plans import rollup as rollup_job
 from ledgerloom.plans import sync as sync_job
 from ledgerloom.plans.event_log import EventLog
+from ledgerloom.plans.overview import CustomerMonths
 from ledgerloom.plans.part_table import month_of
 from ledgerloom.session import configure, join_path, materialize, run_folder
 from ledgerloom.sources import bulk
@@ -602,8 +603,11 @@ def repair_crm_drift(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_overview(spark: SparkSession, folder: str) -> DataFrame:
+    """How many meters does each customer use, when did we last hear from them, how many invoices have they?"""
     t = _t(spark, folder)
-    return reports.customer_overview(t.usage_events, Close(t).invoices)
+    months = CustomerMonths(spark, run_folder(spark, "customer-months"))
+    months.add(t.usage_events)
+    return reports.customer_overview(months.usage(), Close(t).invoices)
 
 
 def explain_invoice_changes(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,6 +14,7 @@ from ledgerloom.operators import billing, crm, ingest, pricing, reports
 from ledgerloom.plans import ledger as ledger_job
 from ledgerloom.plans import rerate as rerate_job
 from ledgerloom.plans import sync as sync_job
+from ledgerloom.plans.overview import CustomerMonths
 from ledgerloom.session import run_folder
 from tests.builders import PLAN_SCHEMA, at, default_plans, events, periods
 
@@ -172,7 +173,9 @@ def test_only_reached_invoices_are_priced_again(spark):
 
 
 def test_overviews(spark, closed):
-    rows = {r["customer_id"]: (r["meters"], r["last_received_at"], r["invoices"]) for r in reports.customer_overview(log(spark), closed.invoices()).collect()}
+    months = CustomerMonths(spark, run_folder(spark, "test-overview"))
+    months.add(log(spark))
+    rows = {r["customer_id"]: (r["meters"], r["last_received_at"], r["invoices"]) for r in reports.customer_overview(months.usage(), closed.invoices()).collect()}
     assert rows == {"fir": (1, dt.datetime(2026, 9, 20), 2), "oak": (1, dt.datetime(2026, 11, 1, 0, 5), 1)}
     records = crm.expected_records(closed.invoices(), closed.lines())
     snapshot = records.where("external_id != 'inv_2026-09_fir'").withColumn("meter", F.when(F.col("period") == "2026-10", "other").otherwise(F.col("meter")))
@@ -183,6 +186,16 @@ def test_overviews(spark, closed):
     assert {(r["period"], r["id"], r["drift"]) for r in reports.latest_reconciliation(runs).collect()} == {("2026-08", 3, 7), ("2026-09", 2, 6)}
 
 
+def test_meters_are_counted_over_months_and_appends(spark):
+    months = CustomerMonths(spark, run_folder(spark, "test-meters"))
+    first = events(spark, [("1", "fir", "b", "1", at(2026, 8, 1)), ("2", "fir", "c", "1", at(2026, 8, 2)), ("3", "oak", "c", "0", at(2026, 9, 2))])
+    later = events(spark, [("4", "fir", "a", "1", at(2026, 9, 1)), ("5", "fir", "b", "1", at(2026, 9, 2)), ("6", "elm", "a", "1", at(2026, 9, 3))])
+    for appended, expected in ((first, {"fir": 2, "oak": 1}), (later, {"fir": 3, "oak": 1, "elm": 1}), (later, {"fir": 3, "oak": 1, "elm": 1})):
+        months.add(appended)
+        assert {r["customer_id"]: r["meters"] for r in months.usage().collect()} == expected
+    assert months.version()[1] == {"2026-08": 1, "2026-09": 3}
+
+
 def test_retry_looks_at_the_latest_upload_only(spark):
     uploads = spark.createDataFrame([(1, "x", "old"), (2, "x", "new"), (3, "y", "same"), (4, "y", "same")], "upload_id bigint, external_id string, payload string")
     outcomes = spark.createDataFrame([(1, "Account", "x", False, "e1"), (2, "Account", "x", True, None), (3, "Account", "y", True, None),
