@@ -2,9 +2,9 @@
 
 A text is cut into words by the vocabulary's split pattern. A word starts as an array of its
 bytes, and a fold merges the neighbours whose joint bytes have the lowest rank until none has one.
-The most frequent distinct words of the corpus are folded once, ahead; a document looks them up and
-folds only its other words. The rank table and the words folded ahead are values that Spark sends
-along with the tasks. Which words were folded ahead changes the speed, never the result.
+The most frequent distinct words of the corpus are folded once, ahead; documents look them up in Arrow
+batches and fold only their other words. The rank table and the words folded ahead are values that Spark
+sends along with the tasks. Which words were folded ahead changes the speed, never the result.
 
 The fold works on token ids: a token's id is its rank, so the best rank among neighbours is the id of what
 they become. Where bytes are text, they are characters U+0000 to U+00FF ("byte characters"), so that any
@@ -14,12 +14,18 @@ part of a character is a valid string.
 from __future__ import annotations
 
 import base64
+import heapq
 import os
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.functions import arrow_udf
 
 from ledgerloom.session import materialize, run_folder
 
@@ -32,19 +38,82 @@ SPLIT = (rf"'(?:[stmd]|re|ve|ll)| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N}}
 #: Distinct words folded ahead at most, and the longest that may be among them, in characters.
 WORDS_AHEAD = 2**20
 LONGEST_AHEAD = 32
+#: An unbroken word of more characters is merged through a heap, as a fold's time grows with the square of its length.
+LONGEST_FOLD = 256
 #: Entries of one bucket of a lookup table, about. Spark searches a map entry by entry.
 BUCKET_ENTRIES = 2
 
 
+class WordsAhead:
+    """The words folded ahead with their token ids, and the ranks that very long words are merged by."""
+
+    def __init__(self, words: pa.Array, ids: pa.Array, ranks: dict[bytes, int]):
+        self.words, self.ids, self.ranks = words, ids, ranks
+
+    @cached_property
+    def places(self) -> dict[str, int]:
+        return {word: k for k, word in enumerate(self.words.to_pylist())}
+
+    def __getstate__(self) -> dict:
+        return {name: self.__dict__[name] for name in ("words", "ids", "ranks")}
+
+    def look_up(self, texts: pa.ListArray) -> pa.ListArray:
+        """Each text's words as runs: the token ids of known words, then one unknown word (null in its last run)."""
+        words = texts.flatten().dictionary_encode()
+        places, long = [], []
+        for word in words.dictionary.to_pylist():
+            place = self.places.get(word, -1)
+            if place < 0 and len(word) > LONGEST_FOLD:
+                place = len(self.ids) + len(long)
+                long.append(merge_long(word.encode(), self.ranks))
+            places.append(place)
+        known = pa.concat_arrays([self.ids, pa.array(long, self.ids.type)]) if long else self.ids
+        place = np.array(places, dtype=np.int64)[words.indices.to_numpy()]
+        unknown = np.flatnonzero(place < 0)
+        found = known.take(pa.array(place[place >= 0]))
+        sizes = np.zeros(len(place) + 1, dtype=np.int64)
+        sizes[1:][place >= 0] = found.value_lengths().to_numpy()
+        text_ends = texts.value_lengths().to_numpy().cumsum()
+        # a run ends after each unknown word and at the end of each text, in this order where both meet
+        ends = np.concatenate([unknown + 1, text_ends])
+        order = ends.argsort(kind="stable")
+        ids = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], sizes.cumsum()[ends[order]]]), pa.int32()), found.flatten())
+        at = np.concatenate([unknown, np.zeros(len(texts), dtype=np.int64)])[order]
+        rest = words.take(pa.array(at, mask=order >= len(unknown))).dictionary_decode()
+        runs = pa.StructArray.from_arrays([ids, rest], ["ids", "rest"])
+        row_ends = np.searchsorted(unknown, text_ends) + np.arange(1, len(texts) + 1)
+        return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], row_ends]), pa.int32()), runs)
+
+
 @dataclass(frozen=True)
 class Vocabulary:
-    """Lookup tables of one row each: what words are folded by, token by id, and ids by word."""
+    """Lookup tables of one row each (what words are folded by, token by id), and the words folded ahead."""
 
     ranks: DataFrame
     buckets: tuple[int, int]
     tokens: DataFrame
-    words: DataFrame
-    word_buckets: int
+    words: Broadcast[WordsAhead]
+
+
+def merge_long(word: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """The token ids of a very long word: a heap holds its pairs by rank, the leftmost first among equals."""
+    ends = list(range(1, len(word) + 1))  # of the token that starts at a byte
+    starts = list(range(-1, len(word)))  # of the token that ends before a byte
+    pairs = [(ranks[word[k : k + 2]], k, k + 1, k + 2) for k in range(len(word) - 1) if word[k : k + 2] in ranks]
+    heapq.heapify(pairs)
+    while pairs:
+        _, left, middle, end = heapq.heappop(pairs)
+        if ends[left] != middle or (ends[middle] if middle < len(word) else None) != end:
+            continue  # one of the two has been merged since
+        ends[left], ends[middle], starts[end] = end, None, left
+        for a, b, c in ((starts[left], left, end), (left, end, ends[end] if end < len(word) else 0)):
+            if a >= 0 and c > b and word[a:c] in ranks:
+                heapq.heappush(pairs, (ranks[word[a:c]], a, b, c))
+    ids, at = [], 0
+    while at < len(word):
+        ids.append(ranks[word[at : ends[at]]])
+        at = ends[at]
+    return ids
 
 
 def default_rank_file() -> str:
@@ -107,8 +176,7 @@ def fold_word(word: Column, ranks: Column, buckets: tuple[int, int]) -> Column:
     """The token ids of one word, by merging its bytes in the order of the ranks.
 
     The fold's state is the word's token ids and, for each, the id of the token joined with the next one. A
-    step merges the best pair and looks up only its two new neighbours. Its time grows with the square of a
-    word's length, which matters only for unbroken words of many thousand letters.
+    step merges the best pair and looks up only its two new neighbours.
     """
     none = F.lit(2**31 - 1)
 
@@ -170,21 +238,29 @@ def vocabulary(documents: DataFrame, rank_file: str, words_ahead: int = WORDS_AH
     words = frequent_words(documents, words_ahead, folder).repartition(spark.sparkContext.defaultParallelism * 4)
     ids = _with(F.col("table"), lambda table: fold_word(F.col("word"), table, buckets))
     words = materialize(words.select("word", ranks.scalar().alias("table")).select("word", ids.alias("ids")), folder, "folded")
-    word_buckets = _buckets(words.count())
-    table = materialize(_lookup_table(words, "word", "ids", word_buckets), folder, "words")
-    return Vocabulary(ranks, buckets, tokens, table, word_buckets)
+    ahead = words.toArrow().combine_chunks()
+    ranks_by_bytes = {row["token"].encode("latin-1"): row["id"] for row in pairs.toLocalIterator()}
+    known = WordsAhead(*[pa.concat_arrays(ahead[name].chunks or [pa.array([], kind)]) for name, kind in (
+        ("word", pa.string()), ("ids", pa.list_(pa.int32())))], ranks_by_bytes)
+    return Vocabulary(ranks, buckets, tokens, spark.sparkContext.broadcast(known))
 
 
 def encode(documents: DataFrame, known: Vocabulary, text: str = "text") -> DataFrame:
     """doc_id and the token ids of each whole text, without special tokens; a null text has none.
 
-    The lookup tables enter as columns that are used once, which Spark folds into the expression;
-    they are never written into rows.
+    The rank table enters as a column that is used once, which Spark folds into the expression;
+    it is never written into rows.
     """
-    ids = _with(F.col("tables"), lambda t: F.flatten(F.transform(words_of(text), lambda word: F.coalesce(
-        _find(t["words"], known.word_buckets, word), fold_word(word, t["ranks"], known.buckets)))))
-    tables = F.struct(known.ranks.scalar().alias("ranks"), known.words.scalar().alias("words"))
-    return documents.select("doc_id", text, tables.alias("tables")).select("doc_id", ids.alias("ids"))
+    ahead = known.words
+
+    @arrow_udf("array<struct<ids: array<int>, rest: string>>")
+    def look_up(words: pa.Array) -> pa.Array:
+        return ahead.value.look_up(words)
+
+    runs = documents.select("doc_id", look_up(words_of(text)).alias("runs"))
+    ids = _with(F.col("ranks"), lambda ranks: F.flatten(F.transform("runs", lambda run: F.when(run["rest"].isNull(), run["ids"]).otherwise(
+        F.concat(run["ids"], fold_word(run["rest"], ranks, known.buckets))))))
+    return runs.select("*", known.ranks.scalar().alias("ranks")).select("doc_id", ids.alias("ids"))
 
 
 def decode(encoded: DataFrame, known: Vocabulary) -> DataFrame:

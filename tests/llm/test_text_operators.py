@@ -119,10 +119,16 @@ def test_bpe_ids_are_those_of_tiktoken(spark):
         ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines)}
     pattern = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
     direct = tiktoken.Encoding("direct", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
-    texts = [*ODD, "I'll don't 123abc \n\n  x　y", "unbrokenletters" * 30, "<|endoftext|>\x00\x85"]
-    for r in byte_bpe.encode_documents(documents(spark, texts), file).collect():
-        text = texts[r["doc_id"]] or ""
-        assert list(r["ids"]) == direct.encode_ordinary(text) and bytes(r["decoded"]) == text.encode()
+    pick = random.Random(12)
+    texts = [*ODD, "I'll don't 123abc \n\n  x　y", "unbrokenletters" * 30, "<|endoftext|>\x00\x85", "", "a " + "".join(pick.choices("abetnorsié日", k=100_000)) + " b"]
+    texts += [" ".join("".join(pick.choices("abetnorsi", k=pick.randrange(1, 300))) for _ in range(pick.randrange(9))) for _ in range(40)]
+    docs = documents(spark, texts)
+    few = byte_bpe.vocabulary(docs, file, words_ahead=3)
+    for rows in (byte_bpe.encode_documents(docs, file), byte_bpe.decode(byte_bpe.encode(docs, few), few)):
+        for r in rows.collect():
+            text = texts[r["doc_id"]] or ""
+            assert list(r["ids"]) == direct.encode_ordinary(text) and bytes(r["decoded"]) == text.encode()
+    assert byte_bpe.encode_documents(documents(spark, []), file).count() == 0
 
 
 def test_languages_of_known_and_unknown_words(spark):
