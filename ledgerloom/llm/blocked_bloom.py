@@ -53,12 +53,13 @@ def build(keys: DataFrame, code: str, folder: str, name: str = "bloom") -> Block
     return BlockedBloom(blocks, materialize(whole.select(F.col("all.bits").alias("bits")), folder, name))
 
 
-def without(rows: DataFrame, column: str, listed: DataFrame, folder: str) -> DataFrame:
-    """The rows whose ``column`` isn't in ``listed`` (one column), nulls included.
+def without(rows: DataFrame, key: str | Column, listed: DataFrame, folder: str) -> DataFrame:
+    """The rows whose ``key`` (a column or an expression of some) isn't in ``listed`` (one column), nulls included.
 
     Only rows that the filter takes for listed ones are shuffled; all others pass as they are.
     """
+    key = rows[key] if isinstance(key, str) else key
     listed = materialize(listed.toDF("listed_key").where("listed_key is not null").distinct(), folder, "listed")
-    possible = build(listed.select(F.xxhash64("listed_key").alias("code")), "code", folder).may_hold(F.xxhash64(rows[column]))
-    checked = rows.where(possible).join(listed, rows[column] == listed["listed_key"], "left_anti")
+    possible = build(listed.select(F.xxhash64("listed_key").alias("code")), "code", folder).may_hold(F.xxhash64(key))
+    checked = rows.where(possible).join(listed, key == listed["listed_key"], "left_anti")
     return rows.where(~possible).unionByName(checked)

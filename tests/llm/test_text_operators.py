@@ -9,6 +9,7 @@ import base64
 import hashlib
 import os
 import random
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -113,6 +114,26 @@ def test_spaced_seeds_find_changed_passages_only(spark):
     assert decontamination.drop_leaks(documents(spark, texts), benchmark.limit(0)).count() == len(texts)
 
 
+def test_every_accepted_replacement_is_found(spark):
+    pick = random.Random(13)
+    items = {n: [f"i{n}w{k}" for k in range(n)] for n in (3, *range(5, 15), 20)}
+    texts, expected = [], set()
+    for n, words in items.items():
+        size = min(n, 13)
+        for gone in (gone for count in range(4) for gone in combinations(range(size), count)):
+            if len(gone) == 3 and pick.random() > 0.05:
+                continue
+            if n >= 5 and 5 * (size - len(gone)) >= 4 * size:
+                expected.add((len(texts), n))
+            copy = ["new" if k in gone else w for k, w in enumerate(words[:size])]
+            texts.append(" ".join([*sentence(pick, pick.randrange(4)).split(), *copy, "after"]))
+    benchmark = spark.createDataFrame([(n, " ".join(words)) for n, words in items.items()], "item_id bigint, text string")
+    found = decontamination.leaks(documents(spark, texts), benchmark)
+    assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == expected
+    unnamed = documents(spark, texts).withColumn("doc_id", F.lit(None).cast("bigint"))
+    assert decontamination.drop_leaks(unnamed, benchmark).count() == len(texts) - len({k for k, _ in expected})
+
+
 def test_bpe_ids_are_those_of_tiktoken(spark):
     file = byte_bpe.default_rank_file()
     with open(file, "rb") as lines:
