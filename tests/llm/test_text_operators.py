@@ -80,6 +80,25 @@ def test_repeated_short_lines_go_whole(spark):
     assert got[2 * n :] == [verse, "", f"{refrain}\n{refrain}"]
 
 
+def test_only_equal_bytes_go(spark):
+    pick = random.Random(17)
+    passage = sentence(pick, 55)
+    texts = [passage, f"{sentence(pick, 9)}\n{passage}", sentence(pick, 55), "\n".join(sentence(pick, 12) for _ in range(5))]
+    for modulus in (line_dedup.PRIME, 1):  # with 1, all hashes are equal
+        got = line_dedup.drop_repeated_chunks(documents(spark, texts), modulus).orderBy("doc_id").collect()
+        assert [r["text"] for r in got] == [passage, texts[1].split("\n")[0], *texts[2:]]
+
+
+def test_equal_passages_hold_equal_chunks():
+    pick = random.Random(18)
+    passage = [sentence(pick, pick.randrange(4, 15)) for _ in range(12)]
+    inside = []
+    for n in (3, 8):
+        text = [*[sentence(pick, pick.randrange(30)) for _ in range(n)], *passage, sentence(pick, 8)]
+        inside.append({(at - n, size, code, chunk) for at, size, code, chunk, _ in line_dedup.chunks("\n".join(text)) if n <= at and at + size <= n + 12})
+    assert inside[0] == inside[1] and 2 < len({chunk for *_, chunk in inside[0]}) < len(inside[0])
+
+
 def test_simhash_groups_match_all_pairs(spark):
     pick = random.Random(2)
     base = [sentence(pick, 300) for _ in range(25)]
