@@ -17,6 +17,7 @@ import tiktoken
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from ledgerloom.llm import (
     boosted_trees, byte_bpe, chat_format, decontamination, html_text, language_id, line_dedup, quality, queries, simhash, toxicity, url_filter)
 from ledgerloom.llm.tables import fold
@@ -89,6 +90,15 @@ def test_only_equal_bytes_go(spark):
         assert [r["text"] for r in got] == [passage, texts[1].split("\n")[0], *texts[2:]]
 
 
+def test_corpus_keeps_passages_that_only_hash_alike(spark, monkeypatch):
+    pick = random.Random(19)
+    passages = [sentence(pick, 55) for _ in range(3)]
+    docs = documents(spark, [*passages, f"again\n{passages[0]}"])
+    monkeypatch.setattr(line_dedup.drop_repeated_chunks, "__defaults__", (1,))  # all hashes are equal
+    got = corpus_pipeline.repeated_passages(spark, docs, "").orderBy("doc_id").collect()
+    assert [r["text"] for r in got] == [*passages, "again"]
+
+
 def test_equal_passages_hold_equal_chunks():
     pick = random.Random(18)
     passage = [sentence(pick, pick.randrange(4, 15)) for _ in range(12)]
