@@ -31,6 +31,14 @@ def batch(*events):
     return ("/v1/events/batch", json.dumps({"events": list(events)}))
 
 
+def test_only_resent_events_are_shuffled(spark):
+    reqs = _requests(spark, [batch(_event(1), _event(2), _event(1)), ("/v1/events", json.dumps(_event(None)))])
+    stored = spark.createDataFrame([(f"evt-{i}", "acme", "api_calls", Decimal(i), at(2026, 8, 1), at(2026, 8, 1)) for i in (1, 3, 4)], EVENT_SCHEMA)
+    for found in (ingest.lookup_resent_events(reqs, stored), ingest.resend_conflicts(reqs, stored)):
+        assert "xxhash64(event_id" in found._jdf.queryExecution().optimizedPlan().toString()
+    assert [r["event_id"] for r in ingest.lookup_resent_events(reqs, stored).collect()] == ["evt-1"]
+
+
 def test_invalid_events_reject_the_whole_request(spark):
     # deliberately broken events, made up for the test
     bad = [_event(1, quantity="-1"), _event(2, quantity="0.0000001"), _event(3, quantity="NaN"),
