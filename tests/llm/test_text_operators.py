@@ -9,6 +9,7 @@ import base64
 import hashlib
 import os
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -192,6 +193,11 @@ def test_languages_of_known_and_unknown_words(spark):
     assert got == ["und", "und", "und", "xx", "yy", *langs]
 
 
+def test_unknown_words_count_as_the_mean_of_their_n_grams():
+    model = language_id.LanguageModel(["xx", "yy"], {"ka": 0}, np.array([[-1.0, -3.0]]), {"^lo": 0, "o": 1, "$": 2}, np.array([[-2.0, -4.0], [-5.0, -1.0], [-2.0, -1.0]]))
+    assert model.score(Counter({"ka": 2, "lo": 3, "zz": 1})).tolist() == [-2 - 9 - 2, -6 - 6 - 1]
+
+
 def test_toxic_words_are_learned(spark):
     pick = random.Random(6)
     bad = [k % 4 == 0 for k in range(600)]
