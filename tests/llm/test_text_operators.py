@@ -210,6 +210,22 @@ def test_toxic_words_are_learned(spark):
     assert spark.range(5).select(fold("id")).count() == 5
 
 
+def test_toxicity_counts_all_words_and_pairs(spark, tmp_path):
+    pick = random.Random(23)
+    texts = [f"{sentence(pick, 12, 40)} rare{chr(97 + k % 26)}{chr(97 + k // 26)} end" for k in range(300)]
+    labels = spark.createDataFrame([(k, int(k % 3 == 0)) for k in range(300)], "doc_id bigint, toxic int")
+    docs = documents(spark, [t.replace("w", "").translate(str.maketrans("0123456789", "abcdefghij")) for t in texts])
+    figures = []
+    for held in (10_000, 5, 0):  # words looked up by joins tell the same as those that tasks hold
+        folder = f"{tmp_path}/{held}"
+        model = toxicity.learn(docs, labels, folder, held)
+        assert len(model.held) <= held
+        assert model.pairs.where("toxic + ordinary = 1").count() > 300
+        figures.append(np.array(toxicity.measure(docs, model, folder).orderBy("doc_id").select(toxicity.FIGURES).collect()))
+    assert np.allclose(figures[0], figures[1]) and np.allclose(figures[0], figures[2])
+    assert len(np.unique(figures[0][:, 2])) > 250
+
+
 @pytest.mark.parametrize("url, rule, verdict", [
     ("http://A.Example.NET/en/x", "example.net/en/", "allow"), ("http://example.net/fr/", "net/", "block"), ("https://notexample.com/de/x", None, "allow"),
     ("https://b.example.com/de/?q", "example.com/de/", "block"), ("http://x.org/fr/#t", "org/fr/", "allow"), ("http://bad.io/a/?x=1", None, "block"),
