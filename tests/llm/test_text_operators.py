@@ -91,6 +91,14 @@ def test_only_equal_bytes_go(spark):
         assert [r["text"] for r in got] == [passage, texts[1].split("\n")[0], *texts[2:]]
 
 
+def test_matches_grow_from_equal_chunks(spark):
+    pick = random.Random(20)
+    passage = [sentence(pick, n) for n in (30, 35, 30)]
+    texts = ["\n".join(passage), "\n".join([sentence(pick, 9), *passage, sentence(pick, 9)])]
+    got = line_dedup.drop_repeated_chunks(documents(spark, texts), 1).orderBy("doc_id").collect()  # all hashes are equal
+    assert [r["text"] for r in got] == [texts[0], "\n".join(texts[1].split("\n")[::4])]
+
+
 def test_corpus_keeps_passages_that_only_hash_alike(spark, monkeypatch):
     pick = random.Random(19)
     passages = [sentence(pick, 55) for _ in range(3)]
