@@ -13,6 +13,7 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 import xxhash
@@ -172,6 +173,14 @@ def test_every_accepted_replacement_is_found(spark):
     assert decontamination.drop_leaks(unnamed, benchmark).count() == len(texts) - len({k for k, _ in expected})
 
 
+def test_token_ids_are_spelled_row_by_row():
+    tokens = pa.array([b"a", b"\xe9", b"a\xe9"])
+    rows = pa.array([[], [2, 0], None, [1], []], pa.list_(pa.int32()))
+    assert byte_bpe.spell(rows, tokens).to_pylist() == [b"", b"a\xe9a", None, b"\xe9", b""]
+    assert byte_bpe.spell(rows.slice(1, 3), tokens).to_pylist() == [b"a\xe9a", None, b"\xe9"]
+    assert byte_bpe.spell(rows.slice(4), tokens).to_pylist() == [b""]
+
+
 def test_bpe_ids_are_those_of_tiktoken(spark):
     file = byte_bpe.default_rank_file()
     with open(file, "rb") as lines:
