@@ -9,6 +9,7 @@ import base64
 import hashlib
 import os
 import random
+import tracemalloc
 from collections import Counter
 from itertools import combinations
 
@@ -181,6 +182,21 @@ def test_token_ids_are_spelled_row_by_row():
     assert byte_bpe.spell(rows.slice(4), tokens).to_pylist() == [b""]
 
 
+def test_known_words_are_found_without_a_python_table_of_all():
+    words = pa.array([f"w{k}" for k in range(100_000)])
+    ids = pa.array([[k, 7] for k in range(100_000)], pa.list_(pa.int32()))
+    known = byte_bpe.WordsAhead(words, ids, {b"a": 5, b"aa": 6})
+    tracemalloc.start()
+    try:
+        found = known.look_up(pa.array([["w9", "new", "w99999", "w9"], [], ["a" * 301, "w0"]]))
+        assert tracemalloc.get_traced_memory()[1] < 4_000_000
+    finally:
+        tracemalloc.stop()
+    assert found.to_pylist() == [
+        [{"ids": [9, 7], "rest": "new"}, {"ids": [99999, 7, 9, 7], "rest": None}], [{"ids": [], "rest": None}],
+        [{"ids": [6] * 150 + [5, 0, 7], "rest": None}]]
+
+
 def test_bpe_ids_are_those_of_tiktoken(spark):
     file = byte_bpe.default_rank_file()
     with open(file, "rb") as lines:
